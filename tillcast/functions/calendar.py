@@ -41,3 +41,10 @@ def days_since_start(date: Column, year: Column, month: Column) -> Column:
 
 def is_saturday(date: Column) -> Column:
     return F.dayofweek(date) == 7
+
+
+def ntz_literal(value) -> Column:
+    """A TIMESTAMP_NTZ literal from a naive ``datetime`` or ISO text, free of
+    any time-zone conversion."""
+    text = value.isoformat(sep=" ") if hasattr(value, "isoformat") else str(value)
+    return F.lit(text).cast("timestamp_ntz")

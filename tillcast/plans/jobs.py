@@ -3,12 +3,17 @@ input tables and returns the job's result as a DataFrame."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.plans import features as X
 from tillcast.plans import retail as R
+from tillcast.plans import retrieval as Q
+from tillcast.plans import training as T
 from tillcast.session import new_work_dir
-from tillcast.sources.tables import replace_table
+from tillcast.sources.tables import read_table, replace_table
+from tillcast.streaming.push import push_features
 
 # Concurrent writers allowed into the feature tables.
 FEATURE_TABLE_WRITERS = 5
@@ -117,3 +122,106 @@ def features_rolling(spark: SparkSession, folder: str) -> DataFrame:
     path = new_work_dir(spark, "features_rolling")
     replace_table(table, path, FEATURE_TABLE_WRITERS)
     return spark.read.parquet(path)
+
+
+# ------------------------------------------------------------- retrieval
+
+AS_OF = dt.datetime(2021, 6, 30)
+SNAPSHOT_RUN_ENDS = (dt.datetime(2020, 12, 31), dt.datetime(2021, 7, 31, 23, 59, 59, 999999))
+
+
+def _log(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "feature_log")
+
+
+def _requests(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "feature_requests")
+
+
+def entity_spine(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.entity_spine(_log(spark, folder))
+
+
+def feature_asof_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.feature_asof_lookup(_requests(spark, folder), _log(spark, folder))
+
+
+def latest_store_features(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.latest_store_features(_log(spark, folder), AS_OF)
+
+
+def snapshot_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.snapshot_lookup(_requests(spark, folder), Q.feature_snapshot(_log(spark, folder)))
+
+
+def on_demand_features(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.on_demand_features(Q.feature_asof_lookup(_requests(spark, folder), _log(spark, folder)))
+
+
+def feature_snapshot_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    """Two incremental runs into a fresh versioned snapshot; returns the final version."""
+    store = Q.snapshot_store(spark, new_work_dir(spark, "feature_snapshot"))
+    log = _log(spark, folder)
+    version = None
+    for end in SNAPSHOT_RUN_ENDS:
+        version = store.run_incremental(log, Q.TS, Q.CREATED, end)
+    return spark.read.parquet(store.version_path(version))
+
+
+def feature_push_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the feature log into a history table and a versioned snapshot;
+    returns the final snapshot."""
+    work = new_work_dir(spark, "feature_push")
+    log_schema = _log(spark, folder).schema
+    stream = (
+        spark.readStream.schema(log_schema)
+        .option("pathGlobFilter", "feature_log.parquet")
+        .option("maxFilesPerTrigger", 1)
+        .parquet(folder)
+    )
+    store = Q.snapshot_store(spark, f"{work}/snapshot")
+    push_features(stream, f"{work}/history", store, f"{work}/_checkpoint")
+    return store.current()
+
+
+# -------------------------------------------------------------- training
+
+
+def training_set(spark: SparkSession, folder: str) -> DataFrame:
+    return T.training_set(spark, R.facts(spark, folder))
+
+
+def standardize_features(spark: SparkSession, folder: str) -> DataFrame:
+    return T.standardize_features(T.prepared(spark, R.facts(spark, folder)))
+
+
+def holdout_split(spark: SparkSession, folder: str) -> DataFrame:
+    return T.holdout_split(T.training_rows(spark, R.facts(spark, folder)))
+
+
+def cutoff_split(spark: SparkSession, folder: str) -> DataFrame:
+    return T.cutoff_split_rows(T.training_rows(spark, R.facts(spark, folder)))
+
+
+def standardize_before_cutoff(spark: SparkSession, folder: str) -> DataFrame:
+    return T.standardize_before_cutoff(T.prepared(spark, R.facts(spark, folder)))
+
+
+def baseline_rmspe(spark: SparkSession, folder: str) -> DataFrame:
+    return T.baseline_rmspe(R.facts(spark, folder))
+
+
+def gbt_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return T.gbt_forecast(spark, R.facts(spark, folder), new_work_dir(spark, "gbt_forecast"))
+
+
+def linear_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return T.linear_forecast(spark, R.facts(spark, folder), new_work_dir(spark, "linear_forecast"))
+
+
+def parameter_search(spark: SparkSession, folder: str) -> DataFrame:
+    return T.parameter_search(spark, R.facts(spark, folder), new_work_dir(spark, "parameter_search"))
+
+
+def refit_best(spark: SparkSession, folder: str) -> DataFrame:
+    return T.refit_best(spark, R.facts(spark, folder), new_work_dir(spark, "refit_best"))
