@@ -8,6 +8,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.plans import features as X
+from tillcast.plans import files as F
+from tillcast.plans import pipeline as P
 from tillcast.plans import retail as R
 from tillcast.plans import retrieval as Q
 from tillcast.plans import training as T
@@ -225,3 +227,86 @@ def parameter_search(spark: SparkSession, folder: str) -> DataFrame:
 
 def refit_best(spark: SparkSession, folder: str) -> DataFrame:
     return T.refit_best(spark, R.facts(spark, folder), new_work_dir(spark, "refit_best"))
+
+
+# ---------------------------------------------------------- files, JDBC
+
+
+def weather_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the per-state weather rows (tagged with their file) and write the
+    merged table as one headed CSV file."""
+    readings = read_table(spark, folder, "weather_readings")
+    return F.merge_weather_files(readings, new_work_dir(spark, "weather_merge"))
+
+
+def csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    return F.csv_round_trip(R.profiles(spark, folder), new_work_dir(spark, "csv_round_trip"))
+
+
+def jdbc_overwrite_read(spark: SparkSession, folder: str) -> DataFrame:
+    """Overwrite a table of an embedded database (visible to this process only)
+    with the state weather, then read it back."""
+    url = F.embedded_url(new_work_dir(spark, "jdbc"))
+    return F.jdbc_overwrite_read(R.weather(spark, folder), url, "STATE_WEATHER", F.EMBEDDED_DRIVER, FEATURE_TABLE_WRITERS)
+
+
+def bulk_append(spark: SparkSession, folder: str) -> DataFrame:
+    """Append the facts in batches of 2,000 to a record table of an embedded
+    database, created if absent, and return the table."""
+    url = F.embedded_url(new_work_dir(spark, "bulk_append"))
+    return F.append_records(R.facts(spark, folder), url, "RECORD", F.EMBEDDED_DRIVER, batch_rows=2000)
+
+
+def table_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive the facts into a copy of the archive table; returns the archive."""
+    archive = new_work_dir(spark, "archive")
+    read_table(spark, folder, "archived_records").write.parquet(archive)
+    return F.archive_new_rows(R.facts(spark, folder), archive)
+
+
+# ------------------------------------------------------------ message bus
+
+
+def _deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "topic_messages")
+
+
+def publish_tables(spark: SparkSession, folder: str) -> DataFrame:
+    bus = new_work_dir(spark, "bus")
+    return P.publish_tables(R.facts(spark, folder), R.profiles(spark, folder), R.weather(spark, folder), bus)
+
+
+def decode_messages(spark: SparkSession, folder: str) -> DataFrame:
+    return P.decode_records(_deliveries(spark, folder), new_work_dir(spark, "rejects"))
+
+
+def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return P.record_violations(_deliveries(spark, folder))
+
+
+def _bus_with_deliveries(spark: SparkSession, folder: str) -> str:
+    bus = new_work_dir(spark, "bus")
+    P.stage_deliveries(_deliveries(spark, folder), bus)
+    return bus
+
+
+def ingest_records_topic(spark: SparkSession, folder: str) -> DataFrame:
+    bus = _bus_with_deliveries(spark, folder)
+    return P.ingest_topic(spark, bus, "record", new_work_dir(spark, "ingest"))
+
+
+def ingest_stores_topic(spark: SparkSession, folder: str) -> DataFrame:
+    bus = _bus_with_deliveries(spark, folder)
+    return P.ingest_topic(spark, bus, "store", new_work_dir(spark, "ingest"))
+
+
+def ingest_weather_topic(spark: SparkSession, folder: str) -> DataFrame:
+    bus = _bus_with_deliveries(spark, folder)
+    return P.ingest_topic(spark, bus, "weather", new_work_dir(spark, "ingest"))
+
+
+def ingest_to_features(spark: SparkSession, folder: str) -> DataFrame:
+    bus = _bus_with_deliveries(spark, folder)
+    archive = new_work_dir(spark, "archive")
+    read_table(spark, folder, "archived_records").write.parquet(archive)
+    return P.ingest_to_features(spark, bus, archive, new_work_dir(spark, "ingest"), FEATURE_TABLE_WRITERS)
