@@ -26,16 +26,23 @@ def utc_now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
+def checked_batch(messages: DataFrame, spec: TableSpec) -> DataFrame:
+    """Decoded messages with the array of rules each breaks."""
+    decoded = decode_messages(messages, spec)
+    return decoded.withColumn("_rules", violations(decoded, spec))
+
+
 def typed_batch(
     messages: DataFrame,
     spec: TableSpec,
     load_time: dt.datetime,
     id_col: str | None = None,
     stamp_col: str | None = None,
+    checked: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Split one batch of messages into typed rows and quarantined messages."""
-    decoded = decode_messages(messages, spec)
-    checked = decoded.withColumn("_rules", violations(decoded, spec))
+    if checked is None:
+        checked = checked_batch(messages, spec)
     extra: dict[str, Column] = {}
     if id_col:
         extra[id_col] = message_id(F.col("partition"), F.col("offset"))
@@ -64,9 +71,16 @@ def ingest_stream(
     """Drain a message stream into the typed table and its quarantine."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        good, bad = typed_batch(batch, spec, clock(), id_col, stamp_col)
-        good.write.mode("overwrite").parquet(f"{table_path}/batch={batch_id:08d}")
-        bad.write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id:08d}")
+        # The batch is bounded (one bounded file per trigger); decoding it once
+        # and keeping the result serves both outputs and stops the validity
+        # filter from being pushed below the JSON parse.
+        checked = checked_batch(batch, spec).persist()
+        try:
+            good, bad = typed_batch(batch, spec, clock(), id_col, stamp_col, checked=checked)
+            good.write.mode("overwrite").parquet(f"{table_path}/batch={batch_id:08d}")
+            bad.write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id:08d}")
+        finally:
+            checked.unpersist()
 
     query = (
         stream.writeStream.foreachBatch(write_batch)
