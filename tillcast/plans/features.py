@@ -128,33 +128,83 @@ def store_history_means(fact_rows: DataFrame) -> DataFrame:
 # ------------------------------------------------------------ daily series
 
 
-def daily_series(fact_rows: DataFrame) -> DataFrame:
-    """One row per store and non-NULL date with the sums and counts every
-    calendar-day window needs."""
-    f = with_flags(fact_rows)
+def _daily_aggs() -> dict[str, Column]:
     sales, cust, promo = F.col("sales"), F.col("customers"), F.col("promo")
     spc = safe_ratio(sales, cust)
     sq = sales.cast("decimal(18,0)") * sales.cast("decimal(18,0)")
-    return daily_rollup(
-        f,
-        [KEY],
-        DATE,
-        {
-            "n_rows": F.count(F.lit(1)),
-            "c_sales": F.count(sales),
-            "s_sales": F.sum(sales),
-            "q_sales": F.sum(sq),
-            "c_cust": F.count(cust),
-            "s_cust": F.sum(cust),
-            "c_sales_promo": F.count(F.when(promo, sales)),
-            "s_sales_promo": F.sum(F.when(promo, sales)),
-            "c_cust_promo": F.count(F.when(promo, cust)),
-            "s_cust_promo": F.sum(F.when(promo, cust)),
-            "s_holiday": F.sum("holiday_flag"),
-            "s_open": F.sum("open_flag"),
-            "c_spc": F.count(spc),
-            "s_spc": F.sum(spc),
-        },
+    hol = F.col("holiday_flag") == 1
+    sat = is_saturday(F.col(DATE))
+    return {
+        "n_rows": F.count(F.lit(1)),
+        "c_sales": F.count(sales),
+        "s_sales": F.sum(sales),
+        "q_sales": F.sum(sq),
+        "c_cust": F.count(cust),
+        "s_cust": F.sum(cust),
+        "c_sales_promo": F.count(F.when(promo, sales)),
+        "s_sales_promo": F.sum(F.when(promo, sales)),
+        "c_cust_promo": F.count(F.when(promo, cust)),
+        "s_cust_promo": F.sum(F.when(promo, cust)),
+        "s_holiday": F.sum("holiday_flag"),
+        "s_open": F.sum("open_flag"),
+        "s_school": F.sum("schoolholiday_flag"),
+        "c_spc": F.count(spc),
+        "s_spc": F.sum(spc),
+        "c_sales_hol": F.count(F.when(hol, sales)),
+        "s_sales_hol": F.sum(F.when(hol, sales)),
+        "c_sales_sat": F.count(F.when(sat, sales)),
+        "s_sales_sat": F.sum(F.when(sat, sales)),
+    }
+
+
+def store_day_rollup(fact_rows: DataFrame) -> DataFrame:
+    """One row per store and date, the NULL date included, with every per-day
+    sum and count the jobs use (one map-side-combined pass over the facts)."""
+    aggs = _daily_aggs()
+    rolled = with_flags(fact_rows).groupBy(KEY, DATE).agg(*[c.alias(n) for n, c in aggs.items()])
+    return rolled.withColumn(DAY, epoch_day(F.col(DATE)))
+
+
+def daily_series(fact_rows: DataFrame, rollup: DataFrame | None = None) -> DataFrame:
+    """One row per store and non-NULL date with the sums and counts every
+    calendar-day window needs."""
+    r = rollup if rollup is not None else store_day_rollup(fact_rows)
+    return r.where(F.col(DATE).isNotNull())
+
+
+def sales_profile_from_rollup(rollup: DataFrame) -> DataFrame:
+    """The store sales profile ratios and open share, summed from the per-day rollup."""
+
+    def ratio(s_col: str, c_col: str) -> Column:
+        return F.try_divide(F.sum(s_col).cast("double"), F.sum(c_col).cast("double"))
+
+    means = rollup.groupBy(KEY).agg(
+        ratio("s_sales", "c_sales").alias("_all"),
+        ratio("s_sales_promo", "c_sales_promo").alias("_promo"),
+        ratio("s_sales_sat", "c_sales_sat").alias("_sat"),
+        ratio("s_open", "n_rows").alias("prop_open"),
+    )
+    return means.select(
+        KEY,
+        safe_ratio(F.col("_promo"), F.col("_all")).alias("promo_sales_ratio"),
+        safe_ratio(F.col("_sat"), F.col("_all")).alias("saturday_sales_ratio"),
+        "prop_open",
+    )
+
+
+def store_means_from_rollup(rollup: DataFrame) -> DataFrame:
+    """The whole-history store means, summed from the per-day rollup."""
+
+    def ratio(s_col: str, c_col: str) -> Column:
+        return F.try_divide(F.sum(s_col).cast("double"), F.sum(c_col).cast("double"))
+
+    return rollup.groupBy(KEY).agg(
+        ratio("s_open", "n_rows").alias("shopavg_open"),
+        ratio("s_spc", "c_spc").alias("shopavg_salespercustomer"),
+        ratio("s_school", "n_rows").alias("shopavg_schoolholiday"),
+        ratio("s_sales_hol", "c_sales_hol").alias("shopsales_holiday"),
+        ratio("s_sales_promo", "c_sales_promo").alias("shopsales_promo"),
+        ratio("s_sales_sat", "c_sales_sat").alias("shopsales_saturday"),
     )
 
 
@@ -185,10 +235,10 @@ MEAN_SLOPES = {"linmod_quarterly": 90, "linmod_yearly": 365}
 OLS_SLOPES = {"ols_slope_90": 90, "ols_slope_365": 365}
 
 
-def daily_features(fact_rows: DataFrame, wanted: list[str]) -> DataFrame:
+def daily_features(fact_rows: DataFrame, wanted: list[str], rollup: DataFrame | None = None) -> DataFrame:
     """The per-store daily series with the requested calendar-day window columns."""
     k = [KEY]
-    d = daily_series(fact_rows)
+    d = daily_series(fact_rows, rollup)
     frame_cols = [c for c in wanted if c in FRAME_COLUMNS]
     if "lastmonth_yoy_days" in wanted:
         frame_cols += [c for c in ("sales_30d_ago", "sales_365d_ago") if c not in frame_cols]
@@ -322,14 +372,16 @@ def weather_enriched_records(fact_rows: DataFrame, profile_rows: DataFrame, weat
     )
 
 
-def state_weather_features(fact_rows: DataFrame, profile_rows: DataFrame, weather_rows: DataFrame) -> DataFrame:
+def state_weather_features(
+    fact_rows: DataFrame, profile_rows: DataFrame, weather_rows: DataFrame, rollup: DataFrame | None = None
+) -> DataFrame:
     """Per (storestate, date) of the facts: the day's weather and its ratio to
     the trailing 7-day mean, each day weighted by its fact rows in the state.
 
     The weights come from the daily series (rows per store and day) spread
     over the stores' states, so no fact-level window is needed.
     """
-    counts = daily_series(fact_rows).select(KEY, DATE, "n_rows")
+    counts = daily_series(fact_rows, rollup).select(KEY, DATE, "n_rows")
     states = store_states(profile_rows).where(F.col("storestate").isNotNull())
     per_state = counts.join(states, KEY, "inner").groupBy("storestate", DATE).agg(F.sum("n_rows").alias("_w"))
     wd = _state_day_weather(weather_rows)
@@ -407,11 +459,11 @@ ROLLING_COLUMNS = [
 ]
 
 
-def _store_day_table(fact_rows: DataFrame, daily_cols: list[str], store_stats: DataFrame) -> DataFrame:
+def _store_day_table(daily: DataFrame, daily_cols: list[str], rollup: DataFrame, store_stats: DataFrame) -> DataFrame:
     """Daily window columns per (store, date), plus one NULL-date row for each
     store that has NULL-dated facts, with the store-level statistics."""
-    d = daily_features(fact_rows, daily_cols).select(KEY, DATE, *daily_cols)
-    undated = fact_rows.where(F.col(DATE).isNull()).select(KEY).distinct().withColumn(DATE, F.lit(None).cast("date"))
+    d = daily.select(KEY, DATE, *daily_cols)
+    undated = rollup.where(F.col(DATE).isNull()).select(KEY, DATE)
     return d.unionByName(undated, allowMissingColumns=True).join(store_stats, KEY, "left")
 
 
@@ -434,9 +486,12 @@ def features_full(fact_rows: DataFrame, profile_rows: DataFrame, weather_rows: D
         "rolling_avg_sales_180", "rolling_avg_sales_365", "prevquarter_cust_dps_med", "prevyear_cust_dps_med",
         "linmod_quarterly", "linmod_yearly",
     ]
-    table = _store_day_table(fact_rows, daily_cols, store_history_means(fact_rows))
+    rollup = store_day_rollup(fact_rows)
+    daily = daily_features(fact_rows, daily_cols, rollup)
+    table = _store_day_table(daily, daily_cols, rollup, store_means_from_rollup(rollup))
     table = table.join(distinct_profiles(profile_rows), KEY, "left")
-    table = table.join(state_weather_features(fact_rows, profile_rows, weather_rows), ["storestate", DATE], "left")
+    weather_feats = state_weather_features(fact_rows, profile_rows, weather_rows, rollup)
+    table = table.join(weather_feats, ["storestate", DATE], "left")
     joined = _join_store_day(lagged, table)
     cal = calendar_columns(F.col(DATE))
     comp = competition_columns()
@@ -460,13 +515,15 @@ def features_rolling(fact_rows: DataFrame, profile_rows: DataFrame) -> DataFrame
     roll = [c for n in SPANS for c in (f"rolling_avg_sales_{n}", f"rolling_std_sales_{n}")]
     roll += [f"rolling_avg_customers_{n}" for n in SPANS]
     daily_cols = [*roll, "holidays_lastweek", "holidays_nextweek", "holidays_thisweek", "linmod_quarterly"]
-    profile = store_sales_profile(fact_rows).select(KEY, "promo_sales_ratio", "saturday_sales_ratio", "prop_open")
-    table = _store_day_table(fact_rows, daily_cols, profile)
+    rollup = store_day_rollup(fact_rows)
+    profile = sales_profile_from_rollup(rollup)
+    daily = daily_features(fact_rows, daily_cols, rollup)
+    table = _store_day_table(daily, daily_cols, rollup, profile)
     table = table.join(distinct_profiles(profile_rows), KEY, "left")
     base = fact_rows.select(ID, KEY, DATE, "sales", "customers")
     # yoy_trend needs the 365-day mean of the row 365 places earlier.
-    r365 = daily_features(fact_rows, ["rolling_avg_sales_365"]).select(KEY, DATE, "rolling_avg_sales_365")
-    with_r = attach_daily(base, r365, ["rolling_avg_sales_365"]).withColumnRenamed("rolling_avg_sales_365", "_r365")
+    r365 = daily.select(KEY, DATE, F.col("rolling_avg_sales_365").alias("_r365"))
+    with_r = attach_daily(base, r365, ["_r365"])
     lagged = _lagged(with_r, {"_r365_prev": ("_r365", 365)})
     joined = _join_store_day(lagged, table)
     cal = calendar_columns(F.col(DATE))
