@@ -116,10 +116,9 @@ class FrameSums:
         """Sample standard deviation from per-day count, sum and sum of squares;
         ``n*q - s*s`` is exact in DECIMAL.  NULL below two values."""
         dec = "decimal(38,0)"
-        zero = F.lit(0).cast(dec)
         n = self.total(count_col, lo, hi)
-        s = self.total(f"{sum_col}_dec", lo, hi, F.col(sum_col).cast(dec), zero)
-        q = self.total(f"{sq_col}_dec", lo, hi, F.col(sq_col).cast(dec), zero)
+        s = self.total(sum_col, lo, hi).cast(dec)
+        q = self.total(sq_col, lo, hi, zero=F.lit(0).cast(dec))
         num = n.cast(dec) * q - s * s
         var = F.try_divide(num.cast("double"), n.cast("double") * (n.cast("double") - F.lit(1.0)))
         return F.when(n >= 2, F.sqrt(F.greatest(var, F.lit(0.0))))
