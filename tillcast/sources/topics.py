@@ -80,3 +80,39 @@ def stream_topic(spark: SparkSession, root: str, topic: str, max_files_per_trigg
 
 def _folder_schema() -> T.StructType:
     return T.StructType([f for f in MESSAGE_SCHEMA.fields if f.name != "topic"])
+
+
+def stream_kafka(
+    spark: SparkSession,
+    servers: str,
+    topic: str,
+    max_offsets_per_trigger: int = 2000,
+    options: dict[str, str] | None = None,
+) -> DataFrame:
+    """Unbounded read of a Kafka topic from the earliest offset, at most
+    ``max_offsets_per_trigger`` messages per micro-batch; the query checkpoint
+    keeps the consumed offsets.  Needs the Kafka connector on the classpath."""
+    reader = (
+        spark.readStream.format("kafka")
+        .option("kafka.bootstrap.servers", servers)
+        .option("subscribe", topic)
+        .option("startingOffsets", "earliest")
+        .option("maxOffsetsPerTrigger", max_offsets_per_trigger)
+    )
+    for k, v in (options or {}).items():
+        reader = reader.option(k, v)
+    return reader.load()
+
+
+def publish_kafka(messages: DataFrame, servers: str, options: dict[str, str] | None = None) -> None:
+    """Write ``(topic, key, value)`` messages to Kafka, each acknowledged by all
+    in-sync replicas.  Needs the Kafka connector on the classpath."""
+    writer = (
+        messages.select("topic", "key", "value")
+        .write.format("kafka")
+        .option("kafka.bootstrap.servers", servers)
+        .option("kafka.acks", "all")
+    )
+    for k, v in (options or {}).items():
+        writer = writer.option(k, v)
+    writer.save()
