@@ -446,7 +446,7 @@ FULL_COLUMNS = [
     "holidays_thisweek", "prevquarter_dps_med", "prevhalfyear", "prevyear_med", "prevquarter_cust_dps_med",
     "prevyear_cust_dps_med", "lastmonth_yoy", "linmod_quarterly", "linmod_yearly", "weather_maxtemp",
     "weather_precip", "relativeweather_maxtemp", "relativeweather_precip", "closurefeat", "event_timestamp", "sales",
-]
+]
 
 ROLLING_COLUMNS = [
     "store", "date", "sales", "customers",
@@ -456,7 +456,7 @@ ROLLING_COLUMNS = [
     "secondary_promo_cycle_day", "holidays_current_week", "holidays_last_week", "holidays_next_week",
     "trend_slope_90", "yoy_trend", "sales_per_customer", "promo_sales_ratio", "saturday_sales_ratio", "prop_open",
     "storetype", "assortment", "competitiondistance", "promo2", "promointerval",
-]
+]
 
 
 def _store_day_table(daily: DataFrame, daily_cols: list[str], rollup: DataFrame, store_stats: DataFrame) -> DataFrame:
@@ -485,7 +485,7 @@ def features_full(fact_rows: DataFrame, profile_rows: DataFrame, weather_rows: D
         "holidays_lastweek", "holidays_nextweek", "holidays_thisweek", "prevquarter_dps_med",
         "rolling_avg_sales_180", "rolling_avg_sales_365", "prevquarter_cust_dps_med", "prevyear_cust_dps_med",
         "linmod_quarterly", "linmod_yearly",
-    ]
+    ]
     rollup = store_day_rollup(fact_rows)
     daily = daily_features(fact_rows, daily_cols, rollup)
     table = _store_day_table(daily, daily_cols, rollup, store_means_from_rollup(rollup))
