@@ -114,7 +114,7 @@ def features_full(spark: SparkSession, folder: str) -> DataFrame:
     most five writers, and return the table as written."""
     table = X.features_full(R.facts(spark, folder), R.profiles(spark, folder), R.weather(spark, folder))
     path = new_work_dir(spark, "features_full")
-    replace_table(table, path, FEATURE_TABLE_WRITERS)
+    replace_table(table, path, FEATURE_TABLE_WRITERS, key="id")
     return spark.read.parquet(path)
 
 
@@ -122,7 +122,7 @@ def features_rolling(spark: SparkSession, folder: str) -> DataFrame:
     """Build the second feature table and replace it with at most five writers."""
     table = X.features_rolling(R.facts(spark, folder), R.profiles(spark, folder))
     path = new_work_dir(spark, "features_rolling")
-    replace_table(table, path, FEATURE_TABLE_WRITERS)
+    replace_table(table, path, FEATURE_TABLE_WRITERS, key="id")
     return spark.read.parquet(path)
 
 

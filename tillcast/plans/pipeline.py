@@ -96,6 +96,6 @@ def ingest_to_features(spark: SparkSession, bus_root: str, archive_path: str, wo
     weather = ingest_topic(spark, bus_root, "weather", work)
     table = X.features_full(record, store, weather)
     path = f"{work}/feature_table"
-    replace_table(table, path, max_writers)
+    replace_table(table, path, max_writers, key="id")
     archive_new_rows(record, archive_path)
     return spark.read.parquet(path)

@@ -14,13 +14,18 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).parquet(path)
 
 
-def replace_table(df: DataFrame, path: str, max_writers: int | None = None) -> None:
+def replace_table(df: DataFrame, path: str, max_writers: int | None = None, key: str | None = None) -> None:
     """Replace the Parquet table at ``path``.
 
     ``max_writers`` caps the number of concurrent writing tasks (a downstream
-    store that takes few connections); the data is then round-robin
-    repartitioned rather than coalesced, so the upstream stage keeps its full
-    parallelism.  Without a cap every partition writes its own file.
+    store that takes few connections).  The rows are then repartitioned, not
+    coalesced, so the upstream stage keeps its full parallelism; with a
+    ``key`` they are hash-partitioned on it, which is deterministic on retry
+    without the sort a round-robin split needs.  Without a cap every
+    partition writes its own file.
     """
-    out = df.repartition(max_writers) if max_writers else df
+    if max_writers:
+        out = df.repartition(max_writers, key) if key else df.repartition(max_writers)
+    else:
+        out = df
     out.write.mode("overwrite").parquet(path)
