@@ -165,6 +165,25 @@ def store_day_rollup(fact_rows: DataFrame) -> DataFrame:
     return rolled.withColumn(DAY, epoch_day(F.col(DATE)))
 
 
+def store_daily_series(fact_rows: DataFrame) -> DataFrame:
+    """The per-store daily series as a table: row count, sales and customer
+    sums and counts, and open, promotion and holiday rows, per store and day
+    (the NULL day included)."""
+    r = store_day_rollup(fact_rows)
+    return r.select(
+        KEY,
+        DATE,
+        "n_rows",
+        F.col("c_sales").alias("sales_rows"),
+        F.col("s_sales").alias("sales_sum"),
+        F.col("c_cust").alias("customer_rows"),
+        F.col("s_cust").alias("customers_sum"),
+        F.col("s_open").alias("open_rows"),
+        F.col("c_sales_promo").alias("promo_sales_rows"),
+        F.col("s_holiday").alias("holiday_rows"),
+    )
+
+
 def daily_series(fact_rows: DataFrame, rollup: DataFrame | None = None) -> DataFrame:
     """One row per store and non-NULL date with the sums and counts every
     calendar-day window needs."""

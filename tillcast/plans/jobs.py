@@ -37,6 +37,10 @@ def competition_features(spark: SparkSession, folder: str) -> DataFrame:
     return X.competition_features(R.facts(spark, folder), R.profiles(spark, folder))
 
 
+def store_daily_series(spark: SparkSession, folder: str) -> DataFrame:
+    return X.store_daily_series(R.facts(spark, folder))
+
+
 def store_sales_profile(spark: SparkSession, folder: str) -> DataFrame:
     return X.store_sales_profile(R.facts(spark, folder))
 
