@@ -40,3 +40,12 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
     a = X.lastmonth_yoy(facts).collect()
     b = X.lastmonth_yoy(facts.repartition(13, "id")).collect()
     assert sorted(map(tuple, a), key=str) == sorted(map(tuple, b), key=str)
+
+
+def test_view_definition_round_trip(spark, tmp_path):
+    from tillcast.plans.view import STORE_VIEW, read_view_definition, register_view
+
+    register_view(spark, str(tmp_path), STORE_VIEW, "/tables/features")
+    doc = read_view_definition(spark, str(tmp_path), STORE_VIEW.name)
+    assert (doc["entity"], doc["timestamp_field"]) == ("id", "event_timestamp")
+    assert doc["ttl_seconds"] == 7000 * 86400 and len(doc["fields"]) == 47 and doc["online"] is False

@@ -13,6 +13,7 @@ from tillcast.plans import pipeline as P
 from tillcast.plans import retail as R
 from tillcast.plans import retrieval as Q
 from tillcast.plans import training as T
+from tillcast.plans import view as V
 from tillcast.session import new_work_dir
 from tillcast.sources.tables import read_table, replace_table
 from tillcast.streaming.push import push_features
@@ -314,3 +315,13 @@ def ingest_to_features(spark: SparkSession, folder: str) -> DataFrame:
     archive = new_work_dir(spark, "archive")
     read_table(spark, folder, "archived_records").write.parquet(archive)
     return P.ingest_to_features(spark, bus, archive, new_work_dir(spark, "ingest"), FEATURE_TABLE_WRITERS)
+
+
+def feature_view_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the flagship feature table, register the offline view over it and
+    return the view's typed rows."""
+    table = X.features_full(R.facts(spark, folder), R.profiles(spark, folder), R.weather(spark, folder))
+    work = new_work_dir(spark, "feature_view")
+    replace_table(table, f"{work}/table", FEATURE_TABLE_WRITERS, key="id")
+    V.register_view(spark, f"{work}/registry", V.STORE_VIEW, f"{work}/table")
+    return V.view_rows(spark.read.parquet(f"{work}/table"))
