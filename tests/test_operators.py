@@ -151,6 +151,19 @@ def test_row_lags_match_window_lag(spark):
     assert all(r["b3"] == r["m3"] and r["b1"] == r["m1"] for r in joined)
 
 
+def test_lag_values_match_window_lag(spark):
+    from tillcast.operators.positions import lag_values
+
+    facts = _random_facts(spark, seed=11)
+    w = Window.partitionBy("store").orderBy("date", "id")
+    dated = facts.where(F.col("date").isNotNull())
+    brute = dated.select("id", F.lag("sales", 2).over(w).alias("b2"), F.lag("open", 1).over(w).alias("b1"))
+    mine = lag_values(facts, "store", "date", "id", {"m2": ("sales", 2), "m1": ("open", 1)}, bucket_bits=3)
+    joined = facts.select("id").join(brute, "id", "left").join(mine, "id", "left").collect()
+    assert len(joined) == facts.count()
+    assert all(r["b2"] == r["m2"] and r["b1"] == r["m1"] for r in joined)
+
+
 def test_asof_join_matches_brute_force(spark):
     rnd = random.Random(3)
     base = dt.datetime(2020, 1, 1)

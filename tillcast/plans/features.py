@@ -31,7 +31,7 @@ from tillcast.operators.daily import (
     trailing_ols_slopes,
     with_frame_columns,
 )
-from tillcast.operators.positions import row_lags, row_positions
+from tillcast.operators.positions import lag_values
 from tillcast.plans.retail import (
     DATE,
     ID,
@@ -333,7 +333,8 @@ def trailing_sales_median(fact_rows: DataFrame) -> DataFrame:
 
 
 def _lagged(fact_rows: DataFrame, lags: dict[str, tuple[str, int]]) -> DataFrame:
-    return row_lags(row_positions(fact_rows, KEY, DATE, ID), KEY, lags)
+    """The rows with their row-count lags (computed narrow, joined back by id)."""
+    return fact_rows.join(lag_values(fact_rows, KEY, DATE, ID, lags), ID, "left")
 
 
 def open_yesterday(fact_rows: DataFrame) -> DataFrame:
