@@ -218,3 +218,50 @@ def test_feature_plan_has_no_python_or_cartesian(spark, sf0001):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_scan_tagged_aligns_headers(spark, tmp_path):
+    from tillcast.sources.csv import scan_tagged
+
+    # Made-up state files: the second lacks the 'events' column.
+    (tmp_path / "Bayern.csv").write_text("date,maxTemperatureC,events\n2020-01-01,5,Rain\n2020-01-02,7,\n")
+    (tmp_path / "Hamburg.csv").write_text("date,maxTemperatureC\n2020-01-01,3\n")
+    (tmp_path / "notes.txt").write_text("not a csv\n")
+    rows = scan_tagged(spark, str(tmp_path)).select("file_name", "date", "events").collect()
+    got = sorted((r["file_name"], str(r["date"]), r["events"]) for r in rows)
+    assert got == [("Bayern.csv", "2020-01-01", "Rain"), ("Bayern.csv", "2020-01-02", None), ("Hamburg.csv", "2020-01-01", None)]
+
+
+def test_jdbc_query_scan_and_replace(spark, tmp_path):
+    from tillcast.plans.files import EMBEDDED_DRIVER, embedded_url
+    from tillcast.sources.jdbc import jdbc_query_scan, jdbc_replace
+
+    url = embedded_url(str(tmp_path))
+    df = spark.createDataFrame([(1, "a", None), (2, None, 3.5), (2, "b", 1.0)], "k INT, s STRING, v DOUBLE")
+    for _ in range(2):
+        jdbc_replace(df, url, "T", EMBEDDED_DRIVER, max_writers=2)
+    got = jdbc_query_scan(spark, url, 'SELECT DISTINCT "k" FROM T', EMBEDDED_DRIVER).collect()
+    assert sorted(r[0] for r in got) == [1, 2]
+
+
+def test_preview_and_rmspe_evaluator(spark):
+    from tillcast.operators.models import RmspeEvaluator, preview
+
+    df = spark.createDataFrame([(100, 110.0), (200, 180.0), (0, 5.0)], "y INT, p DOUBLE")
+    assert [r["y"] for r in preview(df, ["y"], 2).collect()] == [0, 100]
+    ev = RmspeEvaluator(labelCol="y", predictionCol="p", skipZero=True)
+    assert abs(ev.evaluate(df) - 0.1) < 1e-9 and not ev.isLargerBetter()
+
+
+def test_fail_mode_refuses_broken_batches(spark, sf0001, tmp_path):
+    from tillcast.schemas import RECORD
+    from tillcast.sources.tables import read_table
+    from tillcast.sources.topics import append_messages, stream_topic
+    from tillcast.streaming.ingest import ingest_stream
+
+    bus = str(tmp_path / "bus")
+    append_messages(read_table(spark, sf0001, "topic_messages"), bus)
+    stream = stream_topic(spark, bus, "Record")
+    with pytest.raises(Exception, match="breaks table rules"):
+        ingest_stream(stream, RECORD, str(tmp_path / "t"), str(tmp_path / "q"), str(tmp_path / "cp"),
+                      id_col="id", stamp_col="event_timestamp", on_error="fail")

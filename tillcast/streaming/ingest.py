@@ -58,6 +58,10 @@ def typed_batch(
     return good, bad
 
 
+class ConstraintViolation(ValueError):
+    """A batch broke a table rule while loading with ``on_error="fail"``."""
+
+
 def ingest_stream(
     stream: DataFrame,
     spec: TableSpec,
@@ -67,8 +71,14 @@ def ingest_stream(
     id_col: str | None = None,
     stamp_col: str | None = None,
     clock: Callable[[], dt.datetime] = utc_now,
+    on_error: str = "quarantine",
 ) -> None:
-    """Drain a message stream into the typed table and its quarantine."""
+    """Drain a message stream into the typed table and its quarantine.
+
+    ``on_error="quarantine"`` sets broken messages aside with their reasons and
+    loads the rest; ``on_error="fail"`` refuses the whole batch (nothing of it
+    is written, the checkpoint does not advance) and stops the query.
+    """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         # The batch is bounded (one bounded file per trigger); decoding it once
@@ -77,6 +87,10 @@ def ingest_stream(
         checked = checked_batch(batch, spec).persist()
         try:
             good, bad = typed_batch(batch, spec, clock(), id_col, stamp_col, checked=checked)
+            if on_error == "fail":
+                broken = bad.select("partition", "offset", "reasons").limit(5).collect()
+                if broken:
+                    raise ConstraintViolation(f"batch {batch_id} breaks table rules: {broken}")
             good.write.mode("overwrite").parquet(f"{table_path}/batch={batch_id:08d}")
             bad.write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id:08d}")
         finally:
