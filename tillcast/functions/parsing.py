@@ -25,8 +25,12 @@ def blank_to_null(text: Column) -> Column:
     return F.nullif(text, F.lit(""))
 
 
+# White space removed around wire values before parsing numbers and flags.
+WHITESPACE = " \t\n\r\f\u000b"
+
+
 def _trimmed(text: Column) -> Column:
-    return F.regexp_replace(text, r"^\s+|\s+$", "")
+    return F.btrim(text, F.lit(WHITESPACE))
 
 
 def parse_int(text: Column) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillcast.plans import features as X
 from tillcast.plans.files import archive_new_rows
 from tillcast.schemas import RECORD, STORE, TOPICS, WEATHER, TableSpec
-from tillcast.sources.messages import decode_messages, encode_messages, violations
+from tillcast.sources.messages import decode_messages, encode_messages, violations, with_parsed
 from tillcast.sources.tables import replace_table
 from tillcast.sources.topics import publish, read_topic, stream_topic
 from tillcast.streaming.ingest import ingest_stream, read_loaded
@@ -51,7 +51,7 @@ def decode_records(messages: DataFrame, rejects_path: str | None = None) -> Data
 
 def record_violations(messages: DataFrame) -> DataFrame:
     """One row per Record-topic message and each rule of the record table it breaks."""
-    decoded = decode_messages(messages.where(F.col("topic") == TOPICS["record"]), RECORD)
+    decoded = with_parsed(decode_messages(messages.where(F.col("topic") == TOPICS["record"]), RECORD), RECORD)
     return decoded.select("partition", "offset", F.explode(violations(decoded, RECORD)).alias("rule"))
 
 

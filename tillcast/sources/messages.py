@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillcast.functions.parsing import blank_to_null, length_ok, parse_typed, typed_ok
+from tillcast.functions.parsing import blank_to_null, length_ok, parse_typed
 from tillcast.schemas import TableSpec
 
 CORRUPT = "_corrupt"
@@ -62,8 +62,23 @@ def decode_messages(messages: DataFrame, spec: TableSpec) -> DataFrame:
     return decoded.withColumns({"_ok": ok, **fields}).drop("_json")
 
 
-def violations(decoded: DataFrame, spec: TableSpec, rule_names: dict[str, str] | None = None) -> Column:
-    """Array of the rules a decoded message breaks (empty when it fits the table).
+PARSED = "_p_"  # prefix of the parsed (typed) wire fields
+
+
+def with_parsed(decoded: DataFrame, spec: TableSpec) -> DataFrame:
+    """Parse every non-text wire field once into ``_p_<column>`` (NULL when
+    absent or unparsable), for both the rule check and the typed load."""
+    return decoded.withColumns(
+        {
+            f"{PARSED}{c.name}": parse_typed(blank_to_null(F.col(c.name)), c.dtype)
+            for c in spec.wire_columns
+            if not isinstance(c.dtype, T.StringType)
+        }
+    )
+
+
+def violations(parsed: DataFrame, spec: TableSpec, rule_names: dict[str, str] | None = None) -> Column:
+    """Array of the rules a decoded, parsed message breaks (empty when it fits).
 
     'undecodable' alone when the value is not a JSON object.  Otherwise:
     ``<col>_null`` for a NOT NULL column that is NULL or '', ``<col>_length``
@@ -79,14 +94,18 @@ def violations(decoded: DataFrame, spec: TableSpec, rule_names: dict[str, str] |
         if c.max_len is not None:
             checks.append(F.when(~length_ok(v, c.max_len), F.lit(names.get(f"{c.name}_length", f"{c.name}_length"))))
         if not isinstance(c.dtype, T.StringType):
-            checks.append(F.when(~typed_ok(v, c.dtype), F.lit(names.get(f"cast_{c.name}", f"cast_{c.name}"))))
+            bad = v.isNotNull() & F.col(f"{PARSED}{c.name}").isNull()
+            checks.append(F.when(bad, F.lit(names.get(f"cast_{c.name}", f"cast_{c.name}"))))
     rules = F.array_compact(F.array(*checks)) if checks else F.array().cast("array<string>")
     return F.when(F.col("_ok"), rules).otherwise(F.array(F.lit("undecodable")))
 
 
-def conform(decoded: DataFrame, spec: TableSpec) -> dict[str, Column]:
-    """Typed columns from decoded wire text: '' is NULL, values parsed strictly."""
-    return {c.name: parse_typed(blank_to_null(F.col(c.name)), c.dtype).alias(c.name) for c in spec.wire_columns}
+def conform(parsed: DataFrame, spec: TableSpec) -> dict[str, Column]:
+    """Typed columns of a parsed batch: '' is NULL, values parsed strictly."""
+    return {
+        c.name: (F.col(f"{PARSED}{c.name}") if not isinstance(c.dtype, T.StringType) else blank_to_null(F.col(c.name))).alias(c.name)
+        for c in spec.wire_columns
+    }
 
 
 def message_id(partition: Column, offset: Column) -> Column:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.calendar import ntz_literal
 from tillcast.schemas import TableSpec
-from tillcast.sources.messages import conform, decode_messages, message_id, violations
+from tillcast.sources.messages import conform, decode_messages, message_id, violations, with_parsed
 
 
 def utc_now() -> dt.datetime:
@@ -28,8 +28,8 @@ def utc_now() -> dt.datetime:
 
 def checked_batch(messages: DataFrame, spec: TableSpec) -> DataFrame:
     """Decoded messages with the array of rules each breaks."""
-    decoded = decode_messages(messages, spec)
-    return decoded.withColumn("_rules", violations(decoded, spec))
+    parsed = with_parsed(decode_messages(messages, spec), spec)
+    return parsed.withColumn("_rules", violations(parsed, spec))
 
 
 def typed_batch(
