@@ -69,17 +69,17 @@ class QualityModel:
 def dual_descent(rows: list[np.ndarray], signs: np.ndarray, scale: np.ndarray, cost: float, epochs: int, seed: int = 0) -> tuple[np.ndarray, float]:
     """Hinge-loss weights for rows that hold ``scale`` at their features, each row brought to length about 1."""
     weights, bias = np.zeros(len(scale)), 0.0
-    values = [scale[r] / max(len(r), 1) ** 0.5 for r in rows]
-    norms = np.array([v @ v + 1 for v in values])
+    norms = np.array([np.square(scale[r]).sum() / max(len(r), 1) + 1 for r in rows])
     alpha = np.zeros(len(rows))
     rng = np.random.default_rng(seed)
     for _ in range(epochs):
         for i in rng.permutation(len(rows)):
-            gap = 1 - signs[i] * (weights[rows[i]] @ values[i] + bias)
+            values = scale[rows[i]] / max(len(rows[i]), 1) ** 0.5
+            gap = 1 - signs[i] * (weights[rows[i]] @ values + bias)
             new = min(max(alpha[i] + gap / norms[i], 0.0), cost)
             if new != alpha[i]:
                 step = (new - alpha[i]) * signs[i]
-                weights[rows[i]] += step * values[i]
+                weights[rows[i]] += step * values
                 bias += step
                 alpha[i] = new
     return weights, bias
@@ -123,7 +123,9 @@ def train_quality(labelled: DataFrame, max_rows: int = 6000, cost: float = 1.0,
     if good.all() or not good.any():
         share = good.mean() if len(good) else 0.5
         return QualityModel(np.zeros(FEATURES), offset=float(np.log((share + 1e-3) / (1 - share + 1e-3))))
-    counts = [1 + np.bincount(np.concatenate([f for f, g in zip(features, good) if g == kind]), minlength=FEATURES) for kind in (True, False)]
+    counts = np.ones((2, FEATURES))
+    for own, kind in zip(features, good):
+        counts[0 if kind else 1, own] += 1
     ratio = np.log(counts[0] / counts[0].sum()) - np.log(counts[1] / counts[1].sum())
     weights, bias = dual_descent(features, np.where(good, 1.0, -1.0), ratio, cost, epochs)
     model = QualityModel(weights * ratio, bias)
