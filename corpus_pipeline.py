@@ -22,7 +22,7 @@ from tillcast.llm.winnowing import contamination
 from tillcast.sources.tables import read_table
 
 #: Sources are evened out up to this part of the most possible entropy; no document is repeated.
-MIX_ENTROPY = 0.86
+MIX_ENTROPY = 0.92
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:

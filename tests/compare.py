@@ -16,7 +16,9 @@ def _norm(v):
         return None
     if isinstance(v, (bool, np.bool_)):
         return bool(v)
-    if isinstance(v, (int, float, np.integer, np.floating, decimal.Decimal)):
+    if isinstance(v, (int, np.integer)):
+        return int(v)
+    if isinstance(v, (float, np.floating, decimal.Decimal)):
         f = float(v)
         return None if math.isnan(f) else f
     if isinstance(v, pd.Timestamp):
@@ -39,16 +41,23 @@ def _sort_key(row, digits=6):
     for v in row:
         if v is None:
             out.append((0, ""))
-        elif isinstance(v, float):
-            out.append((1, f"{round(v, digits):.{digits}f}" if abs(v) < 1e12 else f"{v:.6e}"))
+        elif isinstance(v, (int, float)) and not isinstance(v, bool):
+            out.append((1, f"{v:.{digits}f}"))
         else:
             out.append((1, str(v)))
     return out
 
 
+def int_or(v):
+    """``v`` as a whole number, or None when it has none."""
+    return int(v) if math.isfinite(v) and float(v).is_integer() else None
+
+
 def _close(a, b, rel=1e-6, abs_=1e-6):
     if a is None or b is None:
         return a is None and b is None
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)) and a == int_or(a) and b == int_or(b):
+        return a == b
     if isinstance(a, float) or isinstance(b, float):
         return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=abs_)
     return a == b

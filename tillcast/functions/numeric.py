@@ -16,18 +16,6 @@ def log_bucket(x: Column) -> Column:
     return F.when(x > 0, F.round(F.log(x.cast("double")), 0))
 
 
-def sample_std_from_sums(n: Column, s: Column, q: Column) -> Column:
-    """Sample standard deviation from count, sum and sum of squares.
-
-    ``s`` and ``q`` are exact (integral or decimal) sums, so the numerator
-    ``n*q - s*s`` is exact and only the final division and root round.
-    NULL below two values.
-    """
-    num = n.cast("decimal(38,0)") * q.cast("decimal(38,0)") - s.cast("decimal(38,0)") * s.cast("decimal(38,0)")
-    var = F.try_divide(num.cast("double"), (n.cast("double") * (n.cast("double") - F.lit(1.0))))
-    return F.when(n >= 2, F.sqrt(F.greatest(var, F.lit(0.0))))
-
-
 def rmspe_term(y: Column, p: Column, eps: float = 1e-6) -> Column:
     """Squared relative error ``((y - p) / (y + eps))^2`` of one prediction."""
     return F.pow((y.cast("double") - p) / (y.cast("double") + F.lit(eps)), 2)

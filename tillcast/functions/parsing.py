@@ -2,7 +2,7 @@
 
 Wire values are text.  Empty text and a missing member both mean NULL.  A
 value that is present but does not fit its column makes the message invalid;
-the ``*_ok`` predicates say whether a present value fits, and the parse
+``length_ok`` and ``typed_ok`` say whether a present value fits, and the parse
 functions return the typed value (NULL when absent or invalid).
 """
 
@@ -38,37 +38,21 @@ def parse_int(text: Column) -> Column:
     return F.when(t.rlike(_INT_PATTERN), t.try_cast(T.IntegerType()))
 
 
-def int_ok(text: Column) -> Column:
-    return text.isNull() | parse_int(text).isNotNull()
-
-
 def parse_bool(text: Column) -> Column:
     t = F.lower(_trimmed(text))
     return F.when(t.isin(*TRUE_WORDS), F.lit(True)).when(t.isin(*FALSE_WORDS), F.lit(False))
 
 
-def bool_ok(text: Column) -> Column:
-    return text.isNull() | parse_bool(text).isNotNull()
-
-
 def parse_date(text: Column) -> Column:
     """A real calendar date written exactly ``yyyy-MM-dd``."""
     return F.when(text.rlike(_DATE_PATTERN), F.try_to_date(text, "yyyy-MM-dd"))
 
 
-def date_ok(text: Column) -> Column:
-    return text.isNull() | parse_date(text).isNotNull()
-
-
 def parse_decimal(text: Column, dtype: T.DecimalType) -> Column:
     t = _trimmed(text)
     return F.when(t.rlike(_DECIMAL_PATTERN), t.try_cast(dtype))
 
 
-def decimal_ok(text: Column, dtype: T.DecimalType) -> Column:
-    return text.isNull() | parse_decimal(text, dtype).isNotNull()
-
-
 def length_ok(text: Column, max_len: int) -> Column:
     """Length in Unicode code points is within the limit."""
     return text.isNull() | (F.char_length(text) <= max_len)

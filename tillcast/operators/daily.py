@@ -11,7 +11,8 @@ task bounded even when a single key carries a large share of the facts.
 Wide frames are evaluated as the difference of two running sums: Spark
 re-aggregates a moving frame for every row (O(days x span)), while a frame
 starting at UNBOUNDED PRECEDING is updated incrementally (O(days)).  The
-per-day sums are integral or DECIMAL, so the difference is exact.
+per-day sums of sales and counts are integral or DECIMAL, so their difference
+is exact; the terms of the trend slope are doubles.
 """
 
 from __future__ import annotations
@@ -29,17 +30,6 @@ DAY = "_dn"  # epoch-day column of a daily table
 SLIDING_MAX_DAYS = 14
 
 
-def daily_rollup(
-    facts: DataFrame,
-    keys: list[str],
-    date: str,
-    aggs: Mapping[str, Column],
-) -> DataFrame:
-    """One row per key and non-NULL date, with ``aggs`` and the epoch day ``_dn``."""
-    grouped = facts.where(F.col(date).isNotNull()).groupBy(*keys, date)
-    return grouped.agg(*[c.alias(n) for n, c in aggs.items()]).withColumn(DAY, epoch_day(F.col(date)))
-
-
 def day_window(keys: list[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(DAY)
 
@@ -91,11 +81,10 @@ class FrameSums:
         return self._add(name, F.sum(c).over(frame(self.keys, lo, hi)))
 
     def total(self, col: str, lo: int, hi: int, source: Column | None = None, zero: Column | None = None) -> Column:
-        """Sum over day+lo .. day+hi.  An empty wide frame gives 0, an empty
-        narrow one NULL; callers divide by a count of the same frame."""
-        if hi - lo <= SLIDING_MAX_DAYS:
-            return self.sliding(col, source, lo, hi)
+        """Sum over day+lo .. day+hi, 0 for an empty frame."""
         z = zero if zero is not None else F.lit(0)
+        if hi - lo <= SLIDING_MAX_DAYS:
+            return F.coalesce(self.sliding(col, source, lo, hi), z)
         return F.coalesce(self.running(col, source, hi), z) - F.coalesce(self.running(col, source, lo - 1), z)
 
     def mean(self, sum_col: str, count_col: str, lo: int, hi: int) -> Column:

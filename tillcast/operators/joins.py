@@ -1,4 +1,4 @@
-"""Joins: size-checked dimension broadcast and the point-in-time (as-of) join."""
+"""The point-in-time (as-of) join."""
 
 from __future__ import annotations
 
@@ -7,23 +7,6 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that is shipped to every task instead of shuffled.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast only after checking the row count; otherwise leave the
-    join to a shuffle (adaptive execution may still broadcast from runtime
-    sizes)."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-def join_dimension(facts: DataFrame, dim: DataFrame, key: str, how: str = "left") -> DataFrame:
-    """Equi-join of facts to a dimension; keys match exactly, NULL keys never."""
-    return facts.join(broadcast_if_small(dim), key, how)
-
-
 def interval(td: dt.timedelta) -> Column:
     """A day-time interval literal for timestamp arithmetic (zone-free)."""
     secs = td.seconds + td.microseconds / 1_000_000

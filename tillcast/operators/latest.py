@@ -95,8 +95,8 @@ class SnapshotStore:
         """Fold the log rows that are new since the last run, up to ``end``.
 
         New rows are those with ``ts`` after the previous end, or written
-        (``created``) after the newest write the previous run consumed; with
-        ``ts <= end`` in both cases.  Folding is associative, so the snapshot
+        (``created``) at or after the newest write the previous run consumed; with
+        ``ts <= end`` in both cases.  Rows folded twice change nothing.  Folding is associative, so the snapshot
         equals a rebuild over every row with ``ts <= end``.
         """
         end_lit = ntz_literal(end)
@@ -107,7 +107,7 @@ class SnapshotStore:
             prev_end, prev_created = last["end"], last["created_max"]
             cond = F.col(ts) > ntz_literal(prev_end)
             if prev_created is not None:
-                cond = cond | (F.col(created) > ntz_literal(prev_created))
+                cond = cond | (F.col(created) >= ntz_literal(prev_created))
             upto = upto.where(cond)
         created_max = upto.agg(F.max(created)).collect()[0][0]
         if runs is not None and created_max is not None and last["created_max"] is not None:

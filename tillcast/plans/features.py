@@ -24,7 +24,6 @@ from tillcast.functions.numeric import log_bucket, safe_ratio
 from tillcast.operators.daily import (
     DAY,
     FrameSums,
-    daily_rollup,
     trailing,
     trailing_mean_slopes,
     trailing_median,

@@ -182,9 +182,8 @@ def feature_push_stream(spark: SparkSession, folder: str) -> DataFrame:
     log_schema = _log(spark, folder).schema
     stream = (
         spark.readStream.schema(log_schema)
-        .option("pathGlobFilter", "feature_log.parquet")
         .option("maxFilesPerTrigger", 1)
-        .parquet(folder)
+        .parquet(f"{folder.rstrip('/')}/feature_log.parquet*")
     )
     store = Q.snapshot_store(spark, f"{work}/snapshot")
     push_features(stream, f"{work}/history", store, f"{work}/_checkpoint")
@@ -234,6 +233,11 @@ def refit_best(spark: SparkSession, folder: str) -> DataFrame:
     return T.refit_best(spark, R.facts(spark, folder), new_work_dir(spark, "refit_best"))
 
 
+def next_day_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales forecast of every store for its next open day, by the refitted model."""
+    return T.next_day_forecast(spark, R.facts(spark, folder), new_work_dir(spark, "next_day_forecast"))
+
+
 # ---------------------------------------------------------- files, JDBC
 
 
@@ -310,6 +314,11 @@ def ingest_weather_topic(spark: SparkSession, folder: str) -> DataFrame:
     return P.ingest_topic(spark, bus, "weather", new_work_dir(spark, "ingest"))
 
 
+def ingest_error_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantined messages of the three topic loads, per topic, broken rule and batch."""
+    return P.quarantine_report(spark, _bus_with_deliveries(spark, folder), new_work_dir(spark, "ingest"))
+
+
 def ingest_to_features(spark: SparkSession, folder: str) -> DataFrame:
     bus = _bus_with_deliveries(spark, folder)
     archive = new_work_dir(spark, "archive")
@@ -322,6 +331,6 @@ def feature_view_rows(spark: SparkSession, folder: str) -> DataFrame:
     return the view's typed rows."""
     table = X.features_full(R.facts(spark, folder), R.profiles(spark, folder), R.weather(spark, folder))
     work = new_work_dir(spark, "feature_view")
-    replace_table(table, f"{work}/table", FEATURE_TABLE_WRITERS, key="id")
+    replace_table(table, f"{work}/table")
     V.register_view(spark, f"{work}/registry", V.STORE_VIEW, f"{work}/table")
     return V.view_rows(spark.read.parquet(f"{work}/table"))

@@ -4,13 +4,16 @@ scheduled flow from topics to the feature table and the archive."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillcast.operators.latest import path_exists
 from tillcast.plans import features as X
 from tillcast.plans.files import archive_new_rows
 from tillcast.schemas import RECORD, STORE, TOPICS, WEATHER, TableSpec
-from tillcast.sources.messages import decode_messages, encode_messages, violations, with_parsed
+from tillcast.sources.messages import decode_messages, encode_messages, readable, violations, with_parsed
 from tillcast.sources.tables import replace_table
 from tillcast.sources.topics import publish, read_topic, stream_topic
 from tillcast.streaming.ingest import ingest_stream, read_loaded
@@ -44,7 +47,7 @@ def decode_records(messages: DataFrame, rejects_path: str | None = None) -> Data
     decoded = decode_messages(messages.where(F.col("topic") == TOPICS["record"]), RECORD)
     if rejects_path:
         decoded.where(~F.col("_ok")).select(
-            "partition", "offset", F.decode("value", "UTF-8").alias("value_text")
+            "partition", "offset", readable(F.col("value")).alias("value_text")
         ).write.mode("overwrite").parquet(rejects_path)
     return decoded.where(F.col("_ok")).select("partition", "offset", "key_text", *RECORD_FIELDS)
 
@@ -62,6 +65,8 @@ def stage_deliveries(messages: DataFrame, bus_root: str) -> None:
     append_messages(messages, bus_root)
 
 
+QUARANTINE_SCHEMA = "topic STRING, `partition` INT, offset BIGINT, reasons ARRAY<STRING>, value_text STRING, batch INT"
+
 LOADS: dict[str, tuple[TableSpec, str | None, str | None]] = {
     "record": (RECORD, "id", "event_timestamp"),
     "store": (STORE, None, None),
@@ -69,13 +74,20 @@ LOADS: dict[str, tuple[TableSpec, str | None, str | None]] = {
 }
 
 
-def ingest_topic(spark: SparkSession, bus_root: str, table: str, work: str) -> DataFrame:
+#: Where messages come from: the folder of a file bus, or a function that opens a stream for a topic name.
+Source = str | Callable[[str], DataFrame]
+
+
+def ingest_topic(spark: SparkSession, source: Source, table: str, work: str) -> DataFrame:
     """Drain one topic into its typed table under ``work``; returns the table.
 
+    A function as ``source``, such as ``lambda t: stream_kafka(spark, servers, t)``,
+    may open any stream in the broker's layout.
     Reruns on the same ``work`` folder resume from the checkpoint and load
     nothing already loaded."""
     spec, id_col, stamp_col = LOADS[table]
-    stream = stream_topic(spark, bus_root, TOPICS[table], max_files_per_trigger=1)
+    topic = TOPICS[table]
+    stream = stream_topic(spark, source, topic, max_files_per_trigger=1) if isinstance(source, str) else source(topic)
     ingest_stream(
         stream,
         spec,
@@ -88,12 +100,24 @@ def ingest_topic(spark: SparkSession, bus_root: str, table: str, work: str) -> D
     return read_loaded(spark, f"{work}/tables/{table}", spec)
 
 
-def ingest_to_features(spark: SparkSession, bus_root: str, archive_path: str, work: str, max_writers: int = 5) -> DataFrame:
+def quarantine_report(spark: SparkSession, source: Source, work: str) -> DataFrame:
+    """Drain the three topics and count their quarantined messages per topic, rule and load batch."""
+    out = spark.createDataFrame([], QUARANTINE_SCHEMA)
+    for table in LOADS:
+        ingest_topic(spark, source, table, work)
+        path = f"{work}/quarantine/{table}"
+        if path_exists(spark, path):
+            out = out.unionByName(spark.read.schema(QUARANTINE_SCHEMA).parquet(path))
+    rules = out.select("topic", F.explode("reasons").alias("rule"), F.col("batch").cast("long").alias("batch"))
+    return rules.groupBy("topic", "rule", "batch").agg(F.count(F.lit(1)).alias("n_messages"))
+
+
+def ingest_to_features(spark: SparkSession, source: Source, archive_path: str, work: str, max_writers: int = 5) -> DataFrame:
     """Drain the three topics, rebuild the feature table from the loaded tables
     (only after all loads finish), replace it, and archive the loaded facts."""
-    record = ingest_topic(spark, bus_root, "record", work)
-    store = ingest_topic(spark, bus_root, "store", work)
-    weather = ingest_topic(spark, bus_root, "weather", work)
+    record = ingest_topic(spark, source, "record", work)
+    store = ingest_topic(spark, source, "store", work)
+    weather = ingest_topic(spark, source, "weather", work)
     table = X.features_full(record, store, weather)
     path = f"{work}/feature_table"
     replace_table(table, path, max_writers, key="id")

@@ -19,6 +19,9 @@ CSV_OPTIONS = {
 }
 
 
+INFERRED = ("int", "bigint", "double", "boolean", "date", "timestamp")
+
+
 def write_csv(df: DataFrame, path: str, columns: Sequence[str] | None = None, single_file: bool = True) -> None:
     """Write a headed CSV with minimal quoting, optionally in a given column order.
 
@@ -41,20 +44,28 @@ def scan_text(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFra
 
 def scan_tagged(spark: SparkSession, folder: str, glob: str = "*.csv") -> DataFrame:
     """Read every CSV of a folder with inferred types, tagging each row with
-    its file name.  Files may have different headers: each file is read on
-    its own header and the results are aligned by column name, with NULL
-    where a file lacks a column."""
+    its file name.  Files may have different headers: each file is read as
+    text on its own header and the results are aligned by column name, with
+    NULL where a file lacks a column.  A column's type is the first of
+    ``INFERRED`` that all its values have, over all files, or text."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(folder)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     files = sorted(s.getPath().toString() for s in fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{folder}/{glob}")))
     frames = []
     for f in files:
-        part = spark.read.options(**CSV_OPTIONS).option("multiLine", "true").option("inferSchema", "true").csv(f)
+        part = spark.read.options(**CSV_OPTIONS).option("multiLine", "true").csv(f)
         frames.append(part.withColumn("file_name", F.col("_metadata.file_name")))
     if not frames:
         raise FileNotFoundError(f"no {glob} files under {folder}")
     out = frames[0]
     for part in frames[1:]:
         out = out.unionByName(part, allowMissingColumns=True)
-    return out
+    texts = [c for c in out.columns if c != "file_name"]
+    if not texts:
+        return out
+    quoted = {c: F.col("`" + c.replace("`", "``") + "`") for c in texts}
+    misfits = [F.count_if(x.isNotNull() & x.try_cast(t).isNull()).alias(f"{i}_{t}") for i, x in enumerate(quoted.values()) for t in INFERRED]
+    found = out.agg(*misfits).first()
+    kinds = {c: next((t for t in INFERRED if not found[f"{i}_{t}"]), "string") for i, c in enumerate(texts)}
+    return out.select(*[quoted[c].cast(kinds[c]).alias(c) if c in kinds else F.col(c) for c in out.columns])

@@ -15,9 +15,6 @@ from pyspark.sql import types as T
 from tillcast.functions.parsing import blank_to_null, length_ok, parse_typed
 from tillcast.schemas import TableSpec
 
-CORRUPT = "_corrupt"
-
-
 def wire_text(col: Column, dtype: T.DataType) -> Column:
     """The text a typed value travels as: integers in plain decimal, dates
     ``yyyy-MM-dd``, booleans ``'1'``/``'0'``, decimals in their shortest plain
@@ -25,10 +22,7 @@ def wire_text(col: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.BooleanType):
         text = F.when(col, F.lit("1")).when(~col, F.lit("0"))
     elif isinstance(dtype, T.DecimalType):
-        plain = col.cast("string")
-        text = F.when(
-            plain.contains("."), F.regexp_replace(F.regexp_replace(plain, r"0+$", ""), r"\.$", "")
-        ).otherwise(plain)
+        text = F.call_function("format_number", col, F.lit("0." + "#" * dtype.scale))
     else:
         text = col.cast("string")
     return F.coalesce(text, F.lit(""))
@@ -45,19 +39,26 @@ def encode_messages(rows: DataFrame, spec: TableSpec, topic: str, key: Column |
     )
 
 
+def readable(raw: Column) -> Column:
+    """Bytes as text, with a replacement character for what is not UTF-8."""
+    return F.make_valid_utf8(raw.cast("string"))
+
+
 def decode_messages(messages: DataFrame, spec: TableSpec) -> DataFrame:
     """Decode message values under the table's wire schema.
 
     Adds ``key_text`` (the key as UTF-8, NULL for no key), ``_ok`` (the value
-    is a JSON object) and one text column per wire member under the table's
+    is valid UTF-8 and one JSON object, nothing else) and one text column per wire member under the table's
     column name, exactly as sent ('' stays ''; a missing member or JSON null
     is NULL; member names match exactly; unknown members are ignored).
     """
-    schema = T.StructType(list(spec.wire_struct.fields) + [T.StructField(CORRUPT, T.StringType(), True)])
-    text = F.decode(F.col("value"), "UTF-8")
-    parsed = F.from_json(text, schema, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
-    decoded = messages.withColumns({"_json": parsed, "key_text": F.decode(F.col("key"), "UTF-8")})
-    ok = F.col("value").isNotNull() & F.col("_json").isNotNull() & F.col(f"_json.{CORRUPT}").isNull()
+    text = F.try_validate_utf8(F.col("value").cast("string"))
+    # Read as the only element of an array, so that text behind the object, which the parser skips, breaks it.
+    listed = F.concat(F.lit("["), F.when(F.regexp_like(text, F.lit(r"(?s)^\s*\{.*\}\s*$")), text), F.lit("]"))
+    parsed = F.from_json(listed, T.ArrayType(spec.wire_struct), {"allowSingleQuotes": "false"})
+    decoded = messages.withColumns({"_list": parsed, "key_text": readable(F.col("key"))})
+    decoded = decoded.withColumn("_json", F.when(F.size("_list") == 1, F.get("_list", F.lit(0)))).drop("_list")
+    ok = F.col("_json").isNotNull()
     fields = {c.name: F.col("_json").getField(c.wire) for c in spec.wire_columns}
     return decoded.withColumns({"_ok": ok, **fields}).drop("_json")
 

@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillcast.operators.latest import path_exists
+from tillcast.operators.positions import number_rows
+
 MESSAGE_SCHEMA = T.StructType(
     [
         T.StructField("key", T.BinaryType(), True),
@@ -35,7 +38,7 @@ def append_messages(messages: DataFrame, root: str, file_rows: int = 2000) -> No
     cols = [f.name for f in MESSAGE_SCHEMA.fields]
     (
         messages.select(*cols)
-        .repartition("topic", "partition")
+        .repartitionByRange("topic", "partition", "offset")
         .sortWithinPartitions("topic", "partition", "offset")
         .write.mode("append")
         .option("maxRecordsPerFile", file_rows)
@@ -47,15 +50,16 @@ def append_messages(messages: DataFrame, root: str, file_rows: int = 2000) -> No
 def publish(messages: DataFrame, root: str, partitions: int = 2, file_rows: int = 2000) -> None:
     """Publish ``(topic, key, value)`` messages.
 
-    Each message is spread round-robin over ``partitions`` by its task, gets a
-    unique offset that increases within its task (not gapless, as broker
-    offsets need not be) and the publish time, and is appended.  No shuffle
-    or global sequence is needed, so publishing scales with the input.
+    Offsets go on after the greatest one on the bus, and messages are dealt to
+    ``partitions`` by offset, so a position is never given twice.  One publisher
+    at a time may write to a bus.
     """
-    out = messages.withColumns(
+    spark = messages.sparkSession
+    stored = spark.read.schema(MESSAGE_SCHEMA).parquet(root) if path_exists(spark, root) else None
+    last = stored.agg(F.max("offset")).first()[0] if stored is not None else None
+    out = number_rows(messages, "offset", 0 if last is None else last + 1).withColumns(
         {
-            "partition": F.pmod(F.spark_partition_id(), F.lit(partitions)).cast("int"),
-            "offset": F.monotonically_increasing_id(),
+            "partition": F.pmod("offset", F.lit(partitions)).cast("int"),
             "timestamp": F.localtimestamp(),
             "timestampType": F.lit(0),
         }
@@ -63,8 +67,16 @@ def publish(messages: DataFrame, root: str, partitions: int = 2, file_rows: int
     append_messages(out, root, file_rows)
 
 
+def _opened(spark: SparkSession, root: str, topic: str) -> str:
+    """The topic's folder, made if no message has come yet."""
+    path = topic_path(root, topic)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
+    return path
+
+
 def read_topic(spark: SparkSession, root: str, topic: str) -> DataFrame:
-    return spark.read.schema(_folder_schema()).parquet(topic_path(root, topic)).withColumn("topic", F.lit(topic))
+    return spark.read.schema(_folder_schema()).parquet(_opened(spark, root, topic)).withColumn("topic", F.lit(topic))
 
 
 def stream_topic(spark: SparkSession, root: str, topic: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -73,7 +85,7 @@ def stream_topic(spark: SparkSession, root: str, topic: str, max_files_per_trigg
     return (
         spark.readStream.schema(_folder_schema())
         .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(topic_path(root, topic))
+        .parquet(_opened(spark, root, topic))
         .withColumn("topic", F.lit(topic))
     )
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.calendar import ntz_literal
 from tillcast.schemas import TableSpec
-from tillcast.sources.messages import conform, decode_messages, message_id, violations, with_parsed
+from tillcast.sources.messages import conform, decode_messages, message_id, readable, violations, with_parsed
 
 
 def utc_now() -> dt.datetime:
@@ -53,7 +53,7 @@ def typed_batch(
         *[extra[c.name].alias(c.name) if c.name in extra else typed[c.name] for c in spec.columns]
     )
     bad = checked.where(F.size("_rules") > 0).select(
-        "topic", "partition", "offset", F.col("_rules").alias("reasons"), F.decode("value", "UTF-8").alias("value_text")
+        "topic", "partition", "offset", F.col("_rules").alias("reasons"), readable(F.col("value")).alias("value_text")
     )
     return good, bad
 
