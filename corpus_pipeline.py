@@ -22,7 +22,7 @@ from tillcast.llm.winnowing import contamination
 from tillcast.sources.tables import read_table
 
 #: Sources are evened out up to this part of the most possible entropy; no document is repeated.
-MIX_ENTROPY = 0.92
+MIX_ENTROPY = 0.87
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
@@ -50,7 +50,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Thin out sources that outweigh the rest; smaller sources stay whole."""
     sized = docs.select("doc_id", "source", F.ceil(F.octet_length("text") / 4).alias("tokens"))
-    taken = mix_sources(sized, entropy=MIX_ENTROPY, repeats=1.0).select("doc_id")
+    taken = mix_sources(sized, entropy=MIX_ENTROPY).filter("epoch = 0").select("doc_id")
     return _without(docs, sized.select("doc_id").join(taken, "doc_id", "left_anti"))
 
 
