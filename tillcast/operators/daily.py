@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillcast.functions.calendar import epoch_day
+from tillcast.sources.tables import stored
 
 DAY = "_dn"  # epoch-day column of a daily table
 
@@ -225,23 +226,52 @@ def trailing_median(
     date: str,
     value: str,
     spans: Mapping[str, int],
+    bands: int = 24,
 ) -> DataFrame:
-    """Exact trailing medians of ``value`` per key and day.
+    """Exact trailing medians of ``value`` per key and day, in two steps.
 
-    Facts are folded to a per-day histogram (key, day, value, count) and an
-    exact ``percentile(value, 0.5, count)`` runs over each range frame.  Rows
-    of one day share a frame, so the window aggregates once per day; the
-    result is then read off one histogram row per day.
+    The values of a key are cut into ``bands`` of about equal size.  Running
+    counts per band tell which band holds the middle values of each day's
+    frame; only the values of that band are then ranked.  Every step is spread
+    over key and band or key and day, so no task holds a key's whole history.
+    Days whose frame has no value are left out, as are rows of a NULL key.
     """
-    hist = (
-        facts.where(F.col(date).isNotNull())
-        .groupBy(*keys, date, value)
-        .agg(F.count(F.lit(1)).alias("_freq"))
-        .withColumn(DAY, epoch_day(F.col(date)))
+    dated = facts.where(F.col(date).isNotNull()).withColumn(DAY, epoch_day(F.col(date)))
+    hist = stored(dated.groupBy(*keys, DAY, value).agg(F.count(F.lit(1)).alias("_freq")), "histogram")
+    known = hist.where(F.col(value).isNotNull())
+    cuts = known.groupBy(*keys).agg(F.percentile_approx(value, [i / bands for i in range(1, bands)], 1000).alias("_cuts"))
+    band = F.size(F.filter("_cuts", lambda cut: cut <= F.col(value)))
+    banded = known.join(cuts, keys).select(*keys, DAY, value, "_freq", band.alias("_band"))
+
+    every_band = F.explode(F.sequence(F.lit(0), F.lit(bands - 1)))
+    grid = hist.select(*keys, DAY).distinct().select(*keys, DAY, every_band.alias("_band"), F.lit(0).cast("long").alias("_freq"))
+    counts = banded.select(*keys, DAY, "_band", "_freq").union(grid).groupBy(*keys, "_band", DAY).agg(F.sum("_freq").alias("_n"))
+    counts = with_frame_columns(counts, [*keys, "_band"], lambda w: {f"_n{n}": w.total("_n", -n, -1) for n in spans.values()})
+    day = Window.partitionBy(*keys, DAY)
+    upto = day.orderBy("_band").rowsBetween(Window.unboundedPreceding, 0)
+    for n in spans.values():
+        counts = counts.withColumns({f"_upto{n}": F.sum(f"_n{n}").over(upto), f"_all{n}": F.sum(f"_n{n}").over(day)})
+    frames = [
+        F.struct(F.lit(n).alias("span"), (F.col(f"_upto{n}") - F.col(f"_n{n}")).alias("before"), F.col(f"_upto{n}").alias("upto"),
+                 F.expr(f"(_all{n} + 1) div 2").alias("low"), F.expr(f"_all{n} div 2 + 1").alias("high"))
+        for n in spans.values()
+    ]
+    middle = counts.select(*keys, F.col(DAY).alias("_at"), "_band", F.explode(F.array(*frames)).alias("_f"))
+    middle = middle.where("_f.upto > _f.before and _f.upto >= _f.low and _f.before < _f.high")
+
+    # Frames meet values by stretches of days, so a day is paired with little outside its frame.
+    width = min(spans.values())
+    stretches = F.expr(f"sequence(floor((_at - _f.span) / {width}), floor((_at - 1) / {width}))")
+    met = middle.withColumn("_part", F.explode(stretches)).join(
+        banded.withColumn("_part", F.floor(F.col(DAY) / width)), [*keys, "_band", "_part"]
     )
-    meds = {
-        out: F.percentile(F.col(value), F.lit(0.5), F.col("_freq")).over(trailing(keys, n))
-        for out, n in spans.items()
-    }
-    per_row = hist.withColumns(meds)
-    return per_row.groupBy(*keys, date).agg(*[F.max(out).alias(out) for out in spans])
+    met = met.where(f"{DAY} >= _at - _f.span and {DAY} < _at")
+    values = met.groupBy(*keys, "_at", "_f", "_band", value).agg(F.sum("_freq").alias("_freq"))
+    smaller = Window.partitionBy(*keys, "_at", "_f", "_band").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    ranked = values.withColumn("_rank", F.col("_f.before") + F.sum("_freq").over(smaller))
+
+    def middle_value(n: int, rank: str) -> Column:
+        return F.min(F.when((F.col("_f.span") == n) & (F.col("_rank") >= F.col(f"_f.{rank}")), F.col(value)))
+
+    meds = [((middle_value(n, "low").cast("double") + middle_value(n, "high")) / 2).alias(out) for out, n in spans.items()]
+    return ranked.groupBy(*keys, F.date_from_unix_date("_at").alias(date)).agg(*meds)

@@ -41,6 +41,7 @@ from tillcast.plans.retail import (
     store_states,
     with_flags,
 )
+from tillcast.sources.tables import stored
 
 SPANS = (30, 90, 180, 365, 730)
 
@@ -494,7 +495,10 @@ def _join_store_day(rows: DataFrame, table: DataFrame) -> DataFrame:
 
 
 def features_full(fact_rows: DataFrame, profile_rows: DataFrame, weather_rows: DataFrame) -> DataFrame:
-    """The flagship feature table: 52 columns per fact row and profile."""
+    """The flagship feature table: 52 columns per fact row and profile.
+
+    The per-day rollup, which most columns come from, is built once and stored.
+    """
     f = with_flags(fact_rows)
     lagged = _lagged(
         f,
@@ -505,7 +509,7 @@ def features_full(fact_rows: DataFrame, profile_rows: DataFrame, weather_rows: D
         "rolling_avg_sales_180", "rolling_avg_sales_365", "prevquarter_cust_dps_med", "prevyear_cust_dps_med",
         "linmod_quarterly", "linmod_yearly",
     ]
-    rollup = store_day_rollup(fact_rows)
+    rollup = stored(store_day_rollup(fact_rows), "rollup")
     daily = daily_features(fact_rows, daily_cols, rollup)
     table = _store_day_table(daily, daily_cols, rollup, store_means_from_rollup(rollup))
     table = table.join(distinct_profiles(profile_rows), KEY, "left")
@@ -530,13 +534,16 @@ def features_full(fact_rows: DataFrame, profile_rows: DataFrame, weather_rows: D
 
 
 def features_rolling(fact_rows: DataFrame, profile_rows: DataFrame) -> DataFrame:
-    """The second feature table: 40 columns per fact row and profile."""
+    """The second feature table: 40 columns per fact row and profile.
+
+    The per-day rollup and its window columns are built once and stored.
+    """
     roll = [c for n in SPANS for c in (f"rolling_avg_sales_{n}", f"rolling_std_sales_{n}")]
     roll += [f"rolling_avg_customers_{n}" for n in SPANS]
     daily_cols = [*roll, "holidays_lastweek", "holidays_nextweek", "holidays_thisweek", "linmod_quarterly"]
-    rollup = store_day_rollup(fact_rows)
+    rollup = stored(store_day_rollup(fact_rows), "rollup")
     profile = sales_profile_from_rollup(rollup)
-    daily = daily_features(fact_rows, daily_cols, rollup)
+    daily = stored(daily_features(fact_rows, daily_cols, rollup).select(KEY, DATE, *daily_cols), "daily")
     table = _store_day_table(daily, daily_cols, rollup, profile)
     table = table.join(distinct_profiles(profile_rows), KEY, "left")
     base = fact_rows.select(ID, KEY, DATE, "sales", "customers")
