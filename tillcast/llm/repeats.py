@@ -88,7 +88,7 @@ def _batch(names: str, *columns: list) -> pa.RecordBatch:
 def repeated_spans(documents: DataFrame, length: int = 400) -> DataFrame:
     """``row``, ``start`` and ``end`` of the bytes that repeated strings cover, as maximal runs.
 
-    ``documents`` has a unique ``row`` and a ``text``.  A string repeats when it
+    ``documents`` has a ``row`` and a ``text``; only equal texts may share a ``row``.  A string repeats when it
     starts at another place too, in any text; the copies may overlap.
     """
     core = length * 3 // 4
@@ -154,13 +154,15 @@ def remove_repeats(documents: DataFrame, length: int = 400) -> DataFrame:
 
     Every row of ``doc_id`` and ``text`` gives one row.  Texts count as UTF-8
     bytes, null as empty.  All copies of a repeated string go, the first too.
-    Ids must be unique; rows without a text may repeat.
+    Rows that repeat an id, and rows without one, are documents of their own;
+    a hash of id and text tells them apart.
     """
-    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    runs = repeated_spans(texts.select(F.col("doc_id").alias("row"), "text"), length)
+    text = F.coalesce("text", F.lit(""))
+    texts = documents.select("doc_id", text.alias("text"), F.xxhash64("doc_id", text).alias("row"))
+    runs = repeated_spans(texts.select("row", "text"), length)
     cuts = runs.groupBy(F.col("row").alias("of")).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("cuts"))
     cuts = stored(cuts, "cuts")
-    found = texts.join(broadcast_if_small(cuts, 120), F.col("doc_id") == F.col("of"), "left")
+    found = texts.join(broadcast_if_small(cuts, 120), F.col("row") == F.col("of"), "left")
 
     @F.pandas_udf("binary")
     def cut(texts, cuts):
