@@ -7,12 +7,14 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import statistics
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.parsing import parse_int, typed_ok
+from tillcast.operators.daily import trailing_median
 from tillcast.operators.joins import asof_join
 from tillcast.operators.latest import latest_per_key
 from tillcast.operators.positions import row_lags, row_positions
@@ -65,6 +67,46 @@ def test_trailing_frames_hand_case(hand_facts):
         assert approx(slopes[i], sl) and approx(ols[i], o), (i, slopes[i], ols[i])
 
 
+def test_median_of_a_dominant_store_matches_brute_force(spark):
+    rng = random.Random(11)
+    rows = [("big", rng.randrange(700), rng.choice([0, 0, 5, rng.randrange(1000), None])) for _ in range(5000)]
+    rows += [("small", rng.randrange(700), rng.randrange(50)) for _ in range(60)] + [("big", None, 7), ("none", 3, None), ("none", 4, None)]
+    table = spark.createDataFrame([(s, None if d is None else EPOCH + dt.timedelta(days=d), y) for s, d, y in rows], "store STRING, date DATE, sales INT")
+    got = trailing_median(table, ["store"], "date", "sales", {"m90": 90, "m365": 365}, hot_rows=500).collect()
+    told = {(r["store"], (r["date"] - EPOCH).days): (r["m90"], r["m365"]) for r in got}
+    assert len(told) == len(got)
+    for store, day in {(s, d) for s, d, _ in rows if d is not None}:
+        frames = [[y for s, d, y in rows if s == store and d is not None and day - n <= d < day and y is not None] for n in (90, 365)]
+        assert told.get((store, day), (None, None)) == tuple(statistics.median(f) if f else None for f in frames)
+
+
+def test_calendar_day_features_hand_case(spark):
+    rows = [
+        fact(1, "s", 0, 100, 10, promo=True), fact(2, "s", 0, 300, 10), fact(3, "s", 1, None, 5, open_=False),
+        fact(4, "s", 30, 50, 0, promo=True), fact(5, "s", 365, 600, 20), fact(6, "s", None, 9, 1), fact(7, "t", 1, 8, 2),
+    ]
+    facts = spark.createDataFrame(rows, FACT_SCHEMA)
+    lags = {r["id"]: tuple(r)[1:] for r in X.lag_by_days(facts).collect()}
+    assert lags[3] == (1.0, None, None, None) and lags[6] == (None,) * 4 and lags[7] == (None,) * 4
+    # Day 0 lies 30 and 365 days back; its two rows sold 200 on average.
+    assert lags[4][1:3] == (200.0, None) and lags[5][1:3] == (None, 200.0)
+    past = {r["id"]: tuple(r)[1:] for r in X.past_only_store_means(facts).collect()}
+    assert past[1] == past[6] == past[7] == (None, None, None)
+    assert past[3] == (1.0, 20.0, 100.0)
+    assert approx(past[4][0], 2 / 3) and past[4][1:] == (20.0, 100.0)
+    assert past[5][0] == 0.75 and past[5][2] == 75.0
+    promo = by_id(X.trailing_promo_means(facts), "prevquarter_dps_med")
+    assert promo == {1: None, 2: None, 3: 100.0, 4: 100.0, 5: None, 6: None, 7: None}
+
+
+def test_yoy_trend_hand_case(spark):
+    # One row a day with sales equal to the day: the yearly mean 365 rows earlier is 365 less once frames are full.
+    facts = spark.createDataFrame([fact(i, "s", i, i) for i in range(735)], FACT_SCHEMA)
+    trend = by_id(X.yoy_trend(facts), "yoy_trend")
+    assert trend[365] is None and trend[734] == 365.0
+    assert trend[366] == 366 - 183 - 0.0
+
+
 def test_flags_and_closure(spark):
     rows = [fact(1, "s", 1, 5, open_=None, state="a"), fact(2, "s", 2, 5, state="t")]
     flags = X.daily_flags(spark.createDataFrame(rows, FACT_SCHEMA)).orderBy("id").collect()

@@ -226,9 +226,28 @@ def trailing_median(
     date: str,
     value: str,
     spans: Mapping[str, int],
-    bands: int = 24,
+    hot_rows: int = 50_000,
 ) -> DataFrame:
-    """Exact trailing medians of ``value`` per key and day, in two steps.
+    """Exact trailing medians of ``value`` per key and day; NULL or no row for a frame without values.
+
+    Facts are folded to a per-day histogram (key, day, value, count).  A key of
+    up to ``hot_rows`` histogram rows is one window partition, with an exact
+    percentile over each frame.  Larger keys are spread over tasks by value
+    bands, which gives the same medians.
+    """
+    dated = facts.where(F.col(date).isNotNull()).withColumn(DAY, epoch_day(F.col(date)))
+    hist = stored(dated.groupBy(*keys, DAY, value).agg(F.count(F.lit(1)).alias("_freq")), "histogram")
+    hot = hist.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > hot_rows).select(*keys)
+    meds = {
+        out: F.percentile(F.col(value), F.lit(0.5), F.col("_freq")).over(trailing(keys, n)) for out, n in spans.items()
+    }
+    usual = hist.join(hot, keys, "left_anti").withColumns(meds).groupBy(*keys, DAY).agg(*[F.max(out).alias(out) for out in spans])
+    both = usual.unionByName(banded_medians(hist.join(hot, keys), keys, value, spans))
+    return both.select(*keys, F.date_from_unix_date(DAY).alias(date), *spans)
+
+
+def banded_medians(hist: DataFrame, keys: list[str], value: str, spans: Mapping[str, int], bands: int = 24) -> DataFrame:
+    """Exact trailing medians from a per-day histogram with counts ``_freq``, in two steps.
 
     The values of a key are cut into ``bands`` of about equal size.  Running
     counts per band tell which band holds the middle values of each day's
@@ -236,8 +255,6 @@ def trailing_median(
     over key and band or key and day, so no task holds a key's whole history.
     Days whose frame has no value are left out, as are rows of a NULL key.
     """
-    dated = facts.where(F.col(date).isNotNull()).withColumn(DAY, epoch_day(F.col(date)))
-    hist = stored(dated.groupBy(*keys, DAY, value).agg(F.count(F.lit(1)).alias("_freq")), "histogram")
     known = hist.where(F.col(value).isNotNull())
     cuts = known.groupBy(*keys).agg(F.percentile_approx(value, [i / bands for i in range(1, bands)], 1000).alias("_cuts"))
     band = F.size(F.filter("_cuts", lambda cut: cut <= F.col(value)))
@@ -274,4 +291,4 @@ def trailing_median(
         return F.min(F.when((F.col("_f.span") == n) & (F.col("_rank") >= F.col(f"_f.{rank}")), F.col(value)))
 
     meds = [((middle_value(n, "low").cast("double") + middle_value(n, "high")) / 2).alias(out) for out, n in spans.items()]
-    return ranked.groupBy(*keys, F.date_from_unix_date("_at").alias(date)).agg(*meds)
+    return ranked.groupBy(*keys, F.col("_at").alias(DAY)).agg(*meds)
