@@ -241,9 +241,15 @@ def trailing_median(
     meds = {
         out: F.percentile(F.col(value), F.lit(0.5), F.col("_freq")).over(trailing(keys, n)) for out, n in spans.items()
     }
-    usual = hist.join(hot, keys, "left_anti").withColumns(meds).groupBy(*keys, DAY).agg(*[F.max(out).alias(out) for out in spans])
-    both = usual.unionByName(banded_medians(hist.join(hot, keys), keys, value, spans))
-    return both.select(*keys, F.date_from_unix_date(DAY).alias(date), *spans)
+
+    def by_window(part: DataFrame) -> DataFrame:
+        return part.withColumns(meds).groupBy(*keys, DAY).agg(*[F.max(out).alias(out) for out in spans])
+
+    if hot.isEmpty():
+        found = by_window(hist)
+    else:
+        found = by_window(hist.join(hot, keys, "left_anti")).unionByName(banded_medians(hist.join(hot, keys), keys, value, spans))
+    return found.select(*keys, F.date_from_unix_date(DAY).alias(date), *spans)
 
 
 def banded_medians(hist: DataFrame, keys: list[str], value: str, spans: Mapping[str, int], bands: int = 24) -> DataFrame:
