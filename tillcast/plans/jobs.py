@@ -285,6 +285,12 @@ def publish_tables(spark: SparkSession, folder: str) -> DataFrame:
     return P.publish_tables(R.facts(spark, folder), R.profiles(spark, folder), R.weather(spark, folder), bus)
 
 
+def publish_avro(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the three tables as Avro messages framed with schema ids, and read them back."""
+    tables = R.facts(spark, folder), R.profiles(spark, folder), R.weather(spark, folder)
+    return P.publish_avro(*tables, new_work_dir(spark, "bus"), new_work_dir(spark, "avro_fields"))
+
+
 def decode_messages(spark: SparkSession, folder: str) -> DataFrame:
     return P.decode_records(_deliveries(spark, folder), new_work_dir(spark, "rejects"))
 

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from tillcast.operators.latest import path_exists
 from tillcast.plans import features as X
 from tillcast.plans.files import archive_new_rows
-from tillcast.schemas import RECORD, STORE, TOPICS, WEATHER, TableSpec
+from tillcast.schemas import RECORD, SPECS, STORE, TOPICS, WEATHER, TableSpec
+from tillcast.sources.avro import decode_avro, encode_avro
 from tillcast.sources.messages import decode_messages, encode_messages, readable, violations, with_parsed
 from tillcast.sources.tables import replace_table
 from tillcast.sources.topics import publish, read_topic, stream_topic
@@ -21,18 +22,26 @@ from tillcast.streaming.ingest import ingest_stream, read_loaded
 RECORD_FIELDS = [c.name for c in RECORD.wire_columns]
 
 
-def table_messages(record: DataFrame, store: DataFrame, weather: DataFrame) -> DataFrame:
-    """Every row of the three tables as a keyless JSON message on its topic."""
+def table_messages(
+    record: DataFrame, store: DataFrame, weather: DataFrame, encode: Callable[[DataFrame, TableSpec, str], DataFrame] = encode_messages
+) -> DataFrame:
+    """Every row of the three tables as a keyless message on its topic, in JSON by default."""
     return (
-        encode_messages(record, RECORD, TOPICS["record"])
-        .unionByName(encode_messages(store, STORE, TOPICS["store"]))
-        .unionByName(encode_messages(weather, WEATHER, TOPICS["weather"]))
+        encode(record, RECORD, TOPICS["record"])
+        .unionByName(encode(store, STORE, TOPICS["store"]))
+        .unionByName(encode(weather, WEATHER, TOPICS["weather"]))
     )
 
 
-def publish_tables(record: DataFrame, store: DataFrame, weather: DataFrame, bus_root: str) -> DataFrame:
+def publish_tables(
+    record: DataFrame,
+    store: DataFrame,
+    weather: DataFrame,
+    bus_root: str,
+    encode: Callable[[DataFrame, TableSpec, str], DataFrame] = encode_messages,
+) -> DataFrame:
     """Publish the three tables and return the messages as stored on the bus."""
-    publish(table_messages(record, store, weather), bus_root)
+    publish(table_messages(record, store, weather, encode), bus_root)
     spark = record.sparkSession
     out = None
     for topic in TOPICS.values():
@@ -41,6 +50,19 @@ def publish_tables(record: DataFrame, store: DataFrame, weather: DataFrame, bus_
     return out
 
 
+def publish_avro(record: DataFrame, store: DataFrame, weather: DataFrame, bus_root: str, read_root: str) -> DataFrame:
+    """Publish the three tables as framed Avro messages and return them as stored.
+
+    The messages are also read back into their fields, as one table of texts
+    per topic under ``read_root``.
+    """
+    sent = publish_tables(record, store, weather, bus_root, encode_avro)
+    for name, topic in TOPICS.items():
+        fields = decode_avro(read_topic(record.sparkSession, bus_root, topic), SPECS[name])
+        fields.select([c.name for c in SPECS[name].wire_columns]).write.parquet(f"{read_root}/{name}")
+    return sent
+
+
 def decode_records(messages: DataFrame, rejects_path: str | None = None) -> DataFrame:
     """Record-topic messages decoded into their nine wire fields as text;
     undecodable values go to the rejects table with partition and offset."""

@@ -138,3 +138,5 @@ FEATURE_LOG_VALUES: tuple[str, ...] = (
 # Topic name of each table on the message bus.
 TOPICS = {"record": "Record", "store": "Store", "weather": "Weather"}
 SPECS = {"record": RECORD, "store": STORE, "weather": WEATHER}
+# Schema id of each table in framed Avro messages.
+SCHEMA_IDS = {"record": 1, "store": 2, "weather": 3}
