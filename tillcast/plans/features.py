@@ -499,6 +499,14 @@ def features_full(fact_rows: DataFrame, profile_rows: DataFrame, weather_rows: D
 
     The per-day rollup, which most columns come from, is built once and stored.
     """
+    rollup = stored(store_day_rollup(fact_rows), "rollup")
+    weather_feats = state_weather_features(fact_rows, profile_rows, weather_rows, rollup)
+    return flagship_rows(fact_rows, profile_rows, rollup, weather_feats).select(*FULL_COLUMNS)
+
+
+def flagship_rows(fact_rows: DataFrame, profile_rows: DataFrame, rollup: DataFrame, weather_feats: DataFrame) -> DataFrame:
+    """The flagship columns and ``storestate`` of whole stores: all their facts, and
+    their per-day rollup.  ``weather_feats`` is weighted by the facts of all stores."""
     f = with_flags(fact_rows)
     lagged = _lagged(
         f,
@@ -509,11 +517,9 @@ def features_full(fact_rows: DataFrame, profile_rows: DataFrame, weather_rows: D
         "rolling_avg_sales_180", "rolling_avg_sales_365", "prevquarter_cust_dps_med", "prevyear_cust_dps_med",
         "linmod_quarterly", "linmod_yearly",
     ]
-    rollup = stored(store_day_rollup(fact_rows), "rollup")
     daily = daily_features(fact_rows, daily_cols, rollup)
     table = _store_day_table(daily, daily_cols, rollup, store_means_from_rollup(rollup))
     table = table.join(distinct_profiles(profile_rows), KEY, "left")
-    weather_feats = state_weather_features(fact_rows, profile_rows, weather_rows, rollup)
     table = table.join(weather_feats, ["storestate", DATE], "left")
     joined = _join_store_day(lagged, table)
     cal = calendar_columns(F.col(DATE))
@@ -530,7 +536,7 @@ def features_full(fact_rows: DataFrame, profile_rows: DataFrame, weather_rows: D
             "lastmonth_yoy": _yoy(F.col("_lag30"), F.col("_lag365")),
         }
     )
-    return out.select(*FULL_COLUMNS)
+    return out.select(*FULL_COLUMNS, "storestate")
 
 
 def features_rolling(fact_rows: DataFrame, profile_rows: DataFrame) -> DataFrame:

@@ -6,7 +6,9 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as C
 
+from tillcast.functions.calendar import ntz_literal
 from tillcast.plans import features as X
 from tillcast.plans import files as F
 from tillcast.plans import pipeline as P
@@ -14,12 +16,16 @@ from tillcast.plans import retail as R
 from tillcast.plans import retrieval as Q
 from tillcast.plans import training as T
 from tillcast.plans import view as V
+from tillcast.plans import wide_models as W
+from tillcast.plans.incremental import FeatureTable
 from tillcast.session import new_work_dir
 from tillcast.sources.tables import read_table, replace_table
 from tillcast.streaming.push import push_features
 
 # Concurrent writers allowed into the feature tables.
 FEATURE_TABLE_WRITERS = 5
+# Load time from which facts count as the new load of an incremental build.
+NEW_LOAD = dt.datetime(2021, 7, 1)
 
 
 def store_enriched_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -123,6 +129,17 @@ def features_full(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def features_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the flagship table from the loads before ``NEW_LOAD``, then bring it
+    up to date with the rows loaded since."""
+    rows, profile_rows, weather_rows = R.facts(spark, folder), R.profiles(spark, folder), R.weather(spark, folder)
+    late = C.coalesce(C.col("event_timestamp") >= ntz_literal(NEW_LOAD), C.lit(False))
+    table = FeatureTable(spark, new_work_dir(spark, "features_incremental"))
+    table.update(rows.where(~late), rows.where(~late), profile_rows, weather_rows)
+    table.update(rows, rows.where(late), profile_rows, weather_rows)
+    return table.rows()
+
+
 def features_rolling(spark: SparkSession, folder: str) -> DataFrame:
     """Build the second feature table and replace it with at most five writers."""
     table = X.features_rolling(R.facts(spark, folder), R.profiles(spark, folder))
@@ -192,6 +209,9 @@ def feature_push_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 # -------------------------------------------------------------- training
 
+# The months of the test period after the cutoff date.
+BACKTEST_MONTHS = [dt.date(2021, month, 1) for month in range(2, 8)]
+
 
 def training_set(spark: SparkSession, folder: str) -> DataFrame:
     return T.training_set(spark, R.facts(spark, folder))
@@ -238,6 +258,18 @@ def next_day_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return T.next_day_forecast(spark, R.facts(spark, folder), new_work_dir(spark, "next_day_forecast"))
 
 
+def feature_table_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Boosted trees on the wide feature view instead of four calendar fields."""
+    rows = R.facts(spark, folder)
+    view = V.view_rows(X.features_full(rows, R.profiles(spark, folder), R.weather(spark, folder)))
+    return W.feature_table_forecast(spark, rows, view, new_work_dir(spark, "feature_table_forecast"))
+
+
+def forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly errors of the sales model and of the naive forecast over the test period."""
+    return W.forecast_backtest(spark, R.facts(spark, folder), BACKTEST_MONTHS)
+
+
 # ---------------------------------------------------------- files, JDBC
 
 
