@@ -10,24 +10,42 @@ block began.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillcast.llm.shared import stored
 
 
-def read_blocks(spark: SparkSession, path: str, block_bytes: int = 1 << 20) -> DataFrame:
+def read_blocks(spark: SparkSession, path: str, block_bytes: int = 1 << 20, range_blocks: int = 32) -> DataFrame:
     """``file``, ``block`` and ``data`` of all files under ``path``, in blocks of ``block_bytes``.
 
-    A file is read by one task, and Spark reads files of up to 2 GB.
+    Files are only listed at first.  Ranges of ``range_blocks`` blocks are then
+    dealt to the tasks, and each task reads its own ranges, a block at a time,
+    so a file may have any size.  The files must lie where every executor
+    reaches them, in a store that pyarrow can open.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).filter("length > 0")
-    blocks = files.select("path", "content", F.explode(F.sequence(F.lit(0), ((F.col("length") - 1) / block_bytes).cast("int"))).alias("block"))
-    data = F.substring("content", F.col("block") * block_bytes + 1, F.lit(block_bytes))
-    return blocks.select(F.col("path").alias("file"), "block", data.alias("data"))
+    span = block_bytes * range_blocks
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    files = listed.select(F.col("path").alias("file"), "length").filter("length > 0")
+    tasks = (files.agg(F.sum("length")).first()[0] or 0) // span + spark.sparkContext.defaultParallelism
+    starts = F.explode(F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(span).cast("long")))
+    ranges = files.select("file", "length", starts.alias("start")).repartition(tasks)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                store, place = FileSystem.from_uri(quote(row["file"], safe="/:@"))
+                with store.open_input_file(place) as opened:
+                    for at in range(row["start"], min(row["start"] + span, row["length"]), block_bytes):
+                        data = opened.read_at(min(block_bytes, row["length"] - at), at)
+                        yield pa.RecordBatch.from_pydict({"file": [row["file"]], "block": pa.array([at // block_bytes], pa.int32()), "data": [data]})
+
+    return ranges.mapInArrow(read, "file string, block int, data binary")
 
 
 def count_tokens(blocks: DataFrame, separator: int, width: int = 2) -> DataFrame:
