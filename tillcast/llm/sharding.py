@@ -3,12 +3,14 @@ propagation, in DataFrame functions only.
 
 Every document starts in a shard by hash.  In each round the documents of a
 link look at where most of them are and ask to move there.  A shard admits
-movers up to its quota, link by link, so links arrive whole.  At last the
-documents without links, which may stand anywhere, even out the shards.
+whole links up to its quota; those it refuses ask one that still has room.  At
+last the documents without links, which may stand anywhere, even out the shards.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,49 +21,61 @@ def _per_shard(values: list[int]):
     return F.array(*[F.lit(int(v)) for v in values])
 
 
-def _counts(labels: DataFrame, shards: int) -> list[int]:
-    held = {r["shard"]: r["n"] for r in labels.groupBy("shard").agg(F.count(F.lit(1)).alias("n")).collect()}
-    return [held.get(s, 0) for s in range(shards)]
-
-
-def balanced_shards(documents: DataFrame, shards: int, rounds: int = 4) -> DataFrame:
+def balanced_shards(documents: DataFrame, shards: int) -> DataFrame:
     """``node`` and ``shard`` of every row of ``node`` (unique) and ``link``.
 
     Rows with an equal, non-null ``link`` belong together.  Shard sizes differ
     by at most one row.  A link with more rows than half a shard is cut into
-    parts of about that size, each kept together.  ``rounds`` bounds the
-    propagation; it ends sooner when nothing moves.
+    parts of about that size, each kept together.  Any other link is split
+    only when no shard has room left for all of it.
     """
     total = documents.count()
-    quota = [total // shards + (s < total % shards) for s in range(shards)]
+    room = [total // shards + (s < total % shards) for s in range(shards)]
     part = max(1, total // shards // 2)
     sizes = documents.filter("link is not null").groupBy(F.col("link").alias("of")).agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
     cut = F.pmod(F.xxhash64(F.lit("part"), "node"), F.ceil(F.col("n") / part)).cast("int")
-    linked = documents.join(sizes, F.col("link") == F.col("of")).select("node", F.xxhash64("link", cut).alias("group"))
-    labels = stored(linked.withColumn("shard", F.pmod(F.xxhash64("node"), F.lit(shards)).cast("int")), "shards")
-    for turn in range(rounds):
-        # Ties fall elsewhere in each round, so links that found a shard full try another.
-        votes = labels.groupBy("group", "shard").agg(F.count(F.lit(1)).alias("n"))
-        most = votes.groupBy(F.col("group").alias("of")).agg(
-            F.max_by("shard", F.struct("n", F.xxhash64("group", "shard", F.lit(turn)))).alias("target")
-        )
-        asked = labels.join(most, F.col("group") == F.col("of")).select("node", "group", "shard", "target")
-        asked = stored(asked, "shards")
-        staying = _counts(asked.filter("shard = target"), shards)
-        room = [max(0, q - n) for q, n in zip(quota, staying)]
-        moving = add_positions(asked.filter("shard <> target"), ["target"], [F.col("group"), F.col("node")], "place")
-        admitted = F.col("place") < F.get(_per_shard(room), F.col("target"))
-        moved = moving.select("node", "group", F.when(admitted, F.col("target")).otherwise(F.col("shard")).alias("shard"))
-        labels = stored(asked.filter("shard = target").select("node", "group", "shard").union(moved), "shards")
-        if not labels.join(asked.select(F.col("node").alias("was"), F.col("shard").alias("before")), F.col("node") == F.col("was")).filter("shard <> before").limit(1).count():
-            break
+    linked = stored(documents.join(sizes, F.col("link") == F.col("of")).select("node", F.xxhash64("link", cut).alias("group")), "links")
+    start = F.pmod(F.xxhash64("node"), F.lit(shards)).cast("int")
+    counts = linked.groupBy("group", start.alias("shard")).agg(F.count(F.lit(1)).alias("n"))
+    # Ties between shards fall by hash, so that small links don't crowd the first ones.
+    vote = F.struct((-F.col("n")).alias("rank"), F.xxhash64("group", "shard").alias("tie"), "shard")
+    groups = stored(counts.groupBy("group").agg(F.sum("n").alias("n"), F.sort_array(F.collect_list(vote)).alias("votes")), "links")
+
+    seats, left, turn = [], [], 0
+    # Large links choose first, while there is room for them.
+    for waiting in (groups.filter(F.col("n") > part // 8), groups.filter(F.col("n") <= part // 8)):
+        smallest = 0
+        while smallest <= max(room):
+            space = _per_shard(room)
+            wished = F.get(F.filter("votes", lambda v: F.get(space, v["shard"]) >= F.col("n")), F.lit(0))["shard"]
+            fitting = F.filter(F.sequence(F.lit(0), F.lit(shards - 1)), lambda s: F.get(space, s) >= F.col("n"))
+            other = F.get(fitting, F.pmod(F.xxhash64(F.lit(turn), "group"), F.greatest(F.size(fitting), F.lit(1))).cast("int"))
+            asked = waiting.select("group", "n", "votes", F.coalesce(wished, other).alias("shard"))
+            # The first link that asks a shard always fits, so every turn seats some.
+            queued = add_positions(asked, ["shard"], [F.col("group")], "place", "n", "before")
+            admitted = F.coalesce(F.col("before") + F.col("n") <= F.get(space, F.col("shard")), F.lit(False))
+            answered = stored(queued.select("group", "n", "votes", "shard", admitted.alias("admitted")), "links")
+            told = answered.groupBy("admitted", "shard").agg(F.sum("n").alias("n"), F.min("n").alias("least")).collect()
+            for row in told:
+                if row["admitted"]:
+                    room[row["shard"]] -= row["n"]
+            smallest = min((row["least"] for row in told if not row["admitted"]), default=total + 1)
+            seats.append(answered.filter("admitted").select(F.col("group").alias("of"), "shard"))
+            waiting = answered.filter("not admitted")
+            turn += 1
+        left.append(waiting.select("group", "n"))
 
-    numbered = add_positions(labels, ["shard"], [F.col("group"), F.col("node")], "place")
-    seated = stored(numbered.filter(F.col("place") < F.get(_per_shard(quota), F.col("shard"))).select("node", "shard"), "shards")
-    free = [q - n for q, n in zip(quota, _counts(seated, shards))]
-    upto = [sum(free[: s + 1]) for s in range(shards)]
-    rest = documents.select("node").join(seated.select(F.col("node").alias("taken")), F.col("node") == F.col("taken"), "left_anti")
-    rest = add_positions(rest.withColumn("all", F.lit(0)), ["all"], [F.col("node")], "place")
+    seated = linked.join(reduce(DataFrame.union, seats), F.col("group") == F.col("of")).select("node", "shard")
+    # Links that fit nowhere lie end to end in the free places, then come the documents without links.
+    left = stored(reduce(DataFrame.union, left), "links")
+    behind = left.agg(F.sum("n")).first()[0] or 0
+    begun = add_positions(left.withColumn("all", F.lit(0)), ["all"], [F.col("group")], "order", "n", "before")
+    split = linked.join(begun.select(F.col("group").alias("of"), "before"), F.col("group") == F.col("of"))
+    split = add_positions(split.select("node", "group", "before"), ["group"], [F.col("node")], "place")
+    single = documents.select("node").join(linked.select(F.col("node").alias("taken")), F.col("node") == F.col("taken"), "left_anti")
+    single = add_positions(single.withColumn("all", F.lit(0)), ["all"], [F.col("node")], "place")
+    rest = split.select("node", (F.col("before") + F.col("place")).alias("place")).union(single.select("node", F.col("place") + behind))
+    upto = [sum(room[: s + 1]) for s in range(shards)]
     open_shard = F.size(F.filter(_per_shard(upto), lambda end: end <= F.col("place")))
     return seated.union(rest.select("node", open_shard.alias("shard")))
 
