@@ -31,6 +31,19 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     return docs.join(broadcast_if_small(gone, 64), docs["doc_id"] == F.col("_gone"), "left_anti")
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number for every row in ``_row``, since ids can be missing or repeated."""
+    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+
+
+def _with_columns(rows: DataFrame, found: DataFrame) -> DataFrame:
+    """Numbered ``rows`` with the columns of ``found``, whose ``doc_id`` is a row's number; a row comes out as often as it is found."""
+    found = broadcast_if_small(stored(found.withColumnRenamed("doc_id", "_of"), "found"), 80)
+    added = [c for c in found.columns if c != "_of"]
+    kept = [rows[c] for c in rows.columns if c not in ("_row", *added)]
+    return rows.join(found, rows["_row"] == found["_of"]).select(*kept, *[found[c] for c in added])
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
     model = train_quality(sample_labels(docs, read_table(spark, folder, "labels"), F.lit(True)))
@@ -56,10 +69,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def assign_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Add ``shard`` (0 to 39) and ``slot``, the place in it."""
-    placed = stored(shard_documents(docs, 40).select(F.col("doc_id").alias("_id"), F.col("shard").alias("_shard"), F.col("slot").alias("_slot")), "placed")
-    found = docs.join(broadcast_if_small(placed, 80), docs["doc_id"] == F.col("_id"))
-    kept = [docs[c] for c in docs.columns if c not in ("shard", "slot")]
-    return found.select(*kept, F.col("_shard").alias("shard"), F.col("_slot").alias("slot"))
+    rows = _numbered(docs)
+    return _with_columns(rows, shard_documents(rows.select(F.col("_row").alias("doc_id"), "text"), 40).select("doc_id", "shard", "slot"))
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
