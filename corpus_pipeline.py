@@ -21,7 +21,7 @@ from tillcast.llm.simhash import simhash_components
 from tillcast.llm.winnowing import contamination
 from tillcast.sources.tables import read_table
 
-#: Sources are evened out up to this part of the most possible entropy; no document is repeated.
+#: Sources are evened out up to this part of the most possible entropy.
 MIX_ENTROPY = 0.87
 
 
@@ -61,10 +61,14 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Thin out sources that outweigh the rest; smaller sources stay whole."""
-    sized = docs.select("doc_id", "source", F.ceil(F.octet_length("text") / 4).alias("tokens"))
-    taken = mix_sources(sized, entropy=MIX_ENTROPY).filter("epoch = 0").select("doc_id")
-    return _without(docs, sized.select("doc_id").join(taken, "doc_id", "left_anti"))
+    """Thin out sources that outweigh the rest, and repeat smaller ones up to their weight.
+
+    A document comes out once for each pass, numbered by ``epoch``; ``block``
+    and ``place`` are its place in the training order.
+    """
+    rows = _numbered(docs)
+    sized = rows.select(F.col("_row").alias("doc_id"), "source", F.ceil(F.octet_length("text") / 4).alias("tokens"))
+    return _with_columns(rows, mix_sources(sized, entropy=MIX_ENTROPY).select("doc_id", "epoch", "block", "place"))
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from math import log2
 
 import corpus_pipeline
 
@@ -12,3 +13,15 @@ def test_sharding_keeps_rows_with_missing_and_repeated_ids(spark):
     got = corpus_pipeline.assign_shards(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
     assert Counter((r["doc_id"], r["text"]) for r in got) == Counter(rows)
     assert set(Counter(r["shard"] for r in got).values()) == {5}
+
+
+def test_mixing_reaches_its_weights(spark):
+    rows = [(None if i < 5 else i // 2, "small" if i % 10 == 0 else "big", f"{i:08d}" * 10) for i in range(4000)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    got = corpus_pipeline.mix_to_weights(spark, docs, "").collect()
+    share = sum(r["source"] == "big" for r in got) / len(got)
+    entropy = -share * log2(share) - (1 - share) * log2(1 - share)
+    assert abs(entropy - corpus_pipeline.MIX_ENTROPY) < 0.01 and abs(len(got) - len(rows)) <= 2
+    assert {(r["doc_id"], r["source"], r["text"]) for r in got} <= set(rows)
+    assert {r["text"] for r in got if r["source"] == "small"} == {t for _, s, t in rows if s == "small"}
+    assert max(Counter((r["text"], r["epoch"]) for r in got).values()) == 1
