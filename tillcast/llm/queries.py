@@ -1,8 +1,8 @@
 """Corpus preparation over the tables of a data folder: ``documents``,
-``labels``, ``benchmark`` and ``embeddings``.
+``labels``, ``benchmark``, ``embeddings`` and ``pages``.
 
 Each function takes the session and the folder, and returns one row per
-document or vector.  Rows used to learn a model and rows held out to measure it
+document, vector or page.  Rows used to learn a model and rows held out to measure it
 are told apart by a checksum of the document id.
 """
 
@@ -19,7 +19,9 @@ from tillcast.llm.quality import sample_labels, score_quality, train_quality
 from tillcast.llm.repeats import remove_repeats
 from tillcast.llm.sharding import shard_documents
 from tillcast.llm.simhash import simhash_components
+from tillcast.llm.warc import read_warc, write_warc
 from tillcast.llm.winnowing import contamination
+from tillcast.session import new_work_dir
 from tillcast.sources.tables import read_table
 
 #: Lowest quality score of a document that is kept.
@@ -103,4 +105,17 @@ def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the strings of 400 bytes that occur elsewhere too."""
-    return remove_repeats(read_table(spark, folder, "documents"), 400).drop("kept")
+    return remove_repeats(read_table(spark, folder, "documents"), 400).withColumn("kept", F.make_valid_utf8(F.col("kept").cast("string")))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages as WARC archives, equal ones as revisits, and read the records back."""
+    path = new_work_dir(spark, "warc")
+    write_warc(read_table(spark, folder, "pages"), path)
+
+    def page(record_id: str) -> Column:
+        return F.regexp_extract(record_id, r"^urn:page:(-?\d+)$", 1).try_cast("long")
+
+    return read_warc(spark, path).select(
+        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to"), "target_uri", "problem"
+    )
