@@ -82,7 +82,7 @@ def test_row_tied_with_the_last_write_reaches_the_snapshot(spark, tmp_path):
     first = [("a", t[1], t[2], *blank)]
     for rows in (first, [*first, ("b", t[0], t[2], *blank)]):
         version = store.run_incremental(spark.createDataFrame(rows, columns), "event_timestamp", "created", t[3])
-    assert {r["store"] for r in spark.read.parquet(store.version_path(version)).collect()} == {"a", "b"}
+    assert {r["store"] for r in store.read(version).collect()} == {"a", "b"}
 
 
 def test_types_are_inferred_over_all_files(spark, tmp_path):

@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.functions.calendar import ntz_literal
+from tillcast.sources.buckets import BucketedTable
+from tillcast.sources.tables import path_exists
 
 
 def latest_per_key(df: DataFrame, keys: list[str], order: list[str], values: list[str]) -> DataFrame:
@@ -34,58 +36,48 @@ def with_request_columns(df: DataFrame, derived: Mapping[str, Column]) -> DataFr
     return df.withColumns(dict(derived))
 
 
-def subfolders(spark: SparkSession, path: str) -> list[str]:
-    """Names of the folders directly under ``path`` (driver-side listing)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return []
-    return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory())
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
-
-
 class SnapshotStore:
-    """A latest-per-key table kept as numbered versions under one folder.
+    """A latest-per-key table in key buckets, kept as numbered versions.
 
-    Each fold reads the newest version, merges new rows, and writes the
-    result as the next version; a version is never overwritten while it is
-    read.  A run log (``_runs``) records each run's end time and the newest
-    ``created`` it consumed, so the next run knows which rows are new.
+    Each fold merges new rows into the buckets that they fall in and shares all
+    others with the version before, so it costs what those buckets cost.  A run
+    log (``_runs``) records each run's end time and the newest ``created`` it
+    consumed, so the next run knows which rows are new.
     """
 
-    def __init__(self, spark: SparkSession, root: str, keys: list[str], order: list[str], values: list[str]):
+    def __init__(self, spark: SparkSession, root: str, keys: list[str], order: list[str], values: list[str], buckets: int = 32):
         self.spark = spark
         self.root = root.rstrip("/")
         self.keys, self.order, self.values = keys, order, values
+        self.table = BucketedTable(spark, self.root, keys, buckets)
 
     def versions(self) -> list[int]:
-        return sorted(int(n[1:]) for n in subfolders(self.spark, self.root) if n.startswith("v") and n[1:].isdigit())
+        return self.table.versions()
 
-    def version_path(self, v: int) -> str:
-        return f"{self.root}/v{v:08d}"
+    def read(self, version: int) -> DataFrame:
+        return self.table.read(version)
 
     def current(self) -> DataFrame | None:
         vs = self.versions()
-        return self.spark.read.parquet(self.version_path(vs[-1])) if vs else None
+        return self.read(vs[-1]) if vs else None
 
     def fold(self, rows: DataFrame, version: int | None = None) -> int:
-        """Merge ``rows`` into the newest snapshot and write the next version."""
+        """Merge ``rows`` into the newest snapshot, or into the newest before
+        ``version``, and return the number of the version that holds them.
+
+        A ``version`` that is there already holds its rows and stays as it is.
+        """
         vs = self.versions()
-        prev = [v for v in vs if version is None or v < version]
-        target = version if version is not None else (vs[-1] + 1 if vs else 1)
+        if version in vs:
+            return version
+        before = max((v for v in vs if version is None or v < version), default=None)
         new = rows.select(*self.keys, *dict.fromkeys([*self.order, *self.values]))
-        if prev:
-            new = new.unionByName(self.spark.read.parquet(self.version_path(prev[-1])))
-        latest_per_key(new, self.keys, self.order, self.values).write.mode("overwrite").parquet(
-            self.version_path(target)
-        )
-        return target
+        touched = self.table.touched(new)
+        if before is not None and not touched:
+            return before
+        if before is not None:
+            new = new.unionByName(self.table.read(before, touched))
+        return self.table.write(latest_per_key(new, self.keys, self.order, self.values), touched, before, version)
 
     def runs(self) -> DataFrame | None:
         path = f"{self.root}/_runs"

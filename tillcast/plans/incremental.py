@@ -1,9 +1,10 @@
 """The flagship feature table kept up to date load by load.
 
-A new load changes every row of the stores it has facts of, since the history
-means cover a store's whole history.  At other stores it changes only the
-relative weather of the same state, on the days whose trailing week holds a new
-fact.  All other rows are copied as they are.
+New facts change every row of their stores, since the history means cover a
+store's whole history, and a store's new profile changes all its rows too.  At
+other stores, new facts, profiles and weather change only weather columns, on
+the states and days whose weather comes out different.  Buckets of stores
+without any change aren't read or written.
 """
 
 from __future__ import annotations
@@ -12,62 +13,79 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.operators.daily import DAY
-from tillcast.operators.latest import path_exists, subfolders
 from tillcast.plans.features import FULL_COLUMNS, flagship_rows, state_weather_features, store_day_rollup
 from tillcast.plans.retail import DATE, KEY, store_states
+from tillcast.sources.buckets import BucketedTable
+from tillcast.sources.tables import stored, version_path
 
-RELATIVE = ["relativeweather_maxtemp", "relativeweather_precip"]
-# A day's facts weigh in the relative weather of this day and the next seven.
-REACH_DAYS = 7
+WEATHER = ["weather_maxtemp", "weather_precip", "relativeweather_maxtemp", "relativeweather_precip"]
 
 
 class FeatureTable:
-    """Numbered versions of the feature table and of the per-day rollup behind it.
+    """Numbered versions of the feature table, of the per-day rollup behind it and of the states' weather.
 
-    The rollup is written first, so a version with finished rows is whole.  An
-    unfinished version is passed over, and its number is not used again.
+    The rows are written last, and the others are read at the rows' version.
+    So an update that breaks off leaves the table as it was, and can be repeated.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 32):
         self.spark, self.root = spark, root.rstrip("/")
+        self.table = BucketedTable(spark, f"{self.root}/rows", [KEY], buckets)
+        self.rollup = BucketedTable(spark, f"{self.root}/rollup", [KEY], buckets)
 
-    def _versions(self) -> list[str]:
-        return [v for v in subfolders(self.spark, self.root) if v.startswith("v")]
-
-    def current(self) -> str | None:
-        """The folder of the newest whole version."""
-        done = [v for v in self._versions() if path_exists(self.spark, f"{self.root}/{v}/rows/_SUCCESS")]
-        return f"{self.root}/{done[-1]}" if done else None
+    def current(self) -> int | None:
+        """The number of the newest version."""
+        return max(self.table.versions(), default=None)
 
     def rows(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.current()}/rows").select(*FULL_COLUMNS)
-
-    def update(self, fact_rows: DataFrame, new_rows: DataFrame, profile_rows: DataFrame, weather_rows: DataFrame) -> None:
-        """Write the next version, with ``new_rows``, the facts that no update has had yet.
-
-        ``fact_rows`` has all facts, the new ones included.  Profiles and weather
-        are those of earlier updates.  Without new rows nothing is written.
+        return self.table.read(self.current()).select(*FULL_COLUMNS)
+
+    def loaded(self) -> dict[str, int]:
+        """What the newest version was told about its loads."""
+        return {} if self.current() is None else self.table.notes(self.current())
+
+    def update(
+        self, fact_rows: DataFrame, new_rows: DataFrame, profile_rows: DataFrame, weather_rows: DataFrame,
+        new_profiles: DataFrame | None = None, loaded: dict[str, int] | None = None,
+    ) -> None:
+        """Write the next version, unless nothing has changed.
+
+        ``new_rows`` are the facts and ``new_profiles`` the profiles that no
+        update has had yet; ``fact_rows``, ``profile_rows`` and ``weather_rows``
+        are all there are, the new ones included.  ``loaded`` is kept with the
+        version.
         """
         before = self.current()
-        if before is not None and new_rows.isEmpty():
-            return
-        used = self._versions()
-        target = f"{self.root}/v{int(used[-1][1:]) + 1 if used else 1:08d}"
+        changed = new_rows.select(KEY)
+        if new_profiles is not None:
+            changed = changed.union(new_profiles.select(KEY))
+        stores = stored(changed.where(F.col(KEY).isNotNull()).distinct(), "stores")
+        target = (before or 0) + 1
+
         rollup = store_day_rollup(new_rows)
+        days = self.rollup.touched(new_rows)
         if before is not None:
-            rollup = _added(self.spark.read.parquet(f"{before}/rollup"), rollup)
-        rollup.write.parquet(f"{target}/rollup")
-        rollup = self.spark.read.parquet(f"{target}/rollup")
-        weather = state_weather_features(fact_rows, profile_rows, weather_rows, rollup)
+            rollup = _added(self.rollup.read(before, days), rollup)
+        self.rollup.write(rollup, days, before, target)
+        rollup = self.rollup.read(target)
+
+        weather_path = version_path(f"{self.root}/weather", target)
+        state_weather_features(fact_rows, profile_rows, weather_rows, rollup).write.mode("overwrite").parquet(weather_path)
+        weather = self.spark.read.parquet(weather_path)
         if before is None:
             table = flagship_rows(fact_rows, profile_rows, rollup, weather)
-        else:
-            stores = new_rows.select(KEY).distinct()
-            own_facts, own_days = (df.join(stores, KEY, "left_semi") for df in (fact_rows, rollup))
-            rebuilt = flagship_rows(own_facts, profile_rows, own_days, weather)
-            others = self.spark.read.parquet(f"{before}/rows").join(stores, KEY, "left_anti")
-            table = rebuilt.unionByName(_reweighted(others, weather, _reached_days(new_rows, profile_rows)))
-        table.write.parquet(f"{target}/rows")
+            self.table.write(table, [], None, target, loaded)
+            return
+        fresh = stored(weather.exceptAll(self.spark.read.parquet(version_path(f"{self.root}/weather", before))), "weather")
+        felt = store_states(profile_rows).join(fresh.select("storestate").distinct(), "storestate", "left_semi").select(KEY)
+        touched = self.table.touched(stores.union(felt))
+        if not touched:
+            return
+        own = self.table.touched(stores)
+        own_facts = fact_rows.join(stores, KEY, "left_semi")
+        rebuilt = flagship_rows(own_facts, profile_rows, self.rollup.read(target, own).join(stores, KEY, "left_semi"), weather)
+        others = self.table.read(before, touched).join(stores, KEY, "left_anti")
+        self.table.write(rebuilt.unionByName(_with_weather(others, fresh)), touched, before, target, loaded)
 
 
 def _added(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -77,15 +95,7 @@ def _added(old: DataFrame, new: DataFrame) -> DataFrame:
     return both.agg(*[F.sum(f.name).cast(f.dataType).alias(f.name) for f in sums])
 
 
-def _reached_days(new_rows: DataFrame, profile_rows: DataFrame) -> DataFrame:
-    """States and days whose relative weather the new facts weigh in."""
-    days = new_rows.select(KEY, DATE).distinct().join(store_states(profile_rows), KEY).select("storestate", DATE).distinct()
-    reach = F.sequence(F.lit(0), F.lit(REACH_DAYS))
-    return days.select("storestate", DATE, F.explode(reach).alias("_n")).select("storestate", F.date_add(DATE, F.col("_n")).alias(DATE)).distinct()
-
-
-def _reweighted(rows: DataFrame, weather: DataFrame, reached: DataFrame) -> DataFrame:
-    """``rows`` with the relative weather of the reached states and days replaced."""
-    fresh = weather.join(reached, ["storestate", DATE], "left_semi").select("storestate", DATE, F.struct(*RELATIVE).alias("_new"))
-    joined = rows.join(fresh, ["storestate", DATE], "left")
-    return joined.withColumns({c: F.when(F.col("_new").isNotNull(), F.col("_new")[c]).otherwise(F.col(c)) for c in RELATIVE}).drop("_new")
+def _with_weather(rows: DataFrame, fresh: DataFrame) -> DataFrame:
+    """``rows`` with the weather columns of the states and days in ``fresh`` replaced."""
+    joined = rows.join(fresh.select("storestate", DATE, F.struct(*WEATHER).alias("_new")), ["storestate", DATE], "left")
+    return joined.withColumns({c: F.when(F.col("_new").isNotNull(), F.col("_new")[c]).otherwise(F.col(c)) for c in WEATHER}).drop("_new")

@@ -124,9 +124,7 @@ def features_full(spark: SparkSession, folder: str) -> DataFrame:
     """Build the flagship feature table, replace it in the work folder with at
     most five writers, and return the table as written."""
     table = X.features_full(R.facts(spark, folder), R.profiles(spark, folder), R.weather(spark, folder))
-    path = new_work_dir(spark, "features_full")
-    replace_table(table, path, FEATURE_TABLE_WRITERS, key="id")
-    return spark.read.parquet(path)
+    return replace_table(table, new_work_dir(spark, "features_full"), FEATURE_TABLE_WRITERS, key="id")
 
 
 def features_incremental(spark: SparkSession, folder: str) -> DataFrame:
@@ -143,9 +141,7 @@ def features_incremental(spark: SparkSession, folder: str) -> DataFrame:
 def features_rolling(spark: SparkSession, folder: str) -> DataFrame:
     """Build the second feature table and replace it with at most five writers."""
     table = X.features_rolling(R.facts(spark, folder), R.profiles(spark, folder))
-    path = new_work_dir(spark, "features_rolling")
-    replace_table(table, path, FEATURE_TABLE_WRITERS, key="id")
-    return spark.read.parquet(path)
+    return replace_table(table, new_work_dir(spark, "features_rolling"), FEATURE_TABLE_WRITERS, key="id")
 
 
 # ------------------------------------------------------------- retrieval
@@ -189,7 +185,7 @@ def feature_snapshot_incremental(spark: SparkSession, folder: str) -> DataFrame:
     version = None
     for end in SNAPSHOT_RUN_ENDS:
         version = store.run_incremental(log, Q.TS, Q.CREATED, end)
-    return spark.read.parquet(store.version_path(version))
+    return store.read(version)
 
 
 def feature_push_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -364,11 +360,26 @@ def ingest_to_features(spark: SparkSession, folder: str) -> DataFrame:
     return P.ingest_to_features(spark, bus, archive, new_work_dir(spark, "ingest"), FEATURE_TABLE_WRITERS)
 
 
+def scheduled_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Two runs of the scheduled flow; the first finds only the earlier half of
+    each topic partition's messages, the second all.  Returns the feature table."""
+    messages = _deliveries(spark, folder)
+    last = messages.groupBy("topic", "partition").agg(C.max("offset").alias("_last"))
+    early = C.col("offset") * 2 <= C.col("_last")
+    halves = messages.join(last, ["topic", "partition"])
+    bus, work, archive = (new_work_dir(spark, label) for label in ("bus", "refresh", "archive"))
+    read_table(spark, folder, "archived_records").write.parquet(archive)
+    for found in (early, ~early):
+        P.stage_deliveries(halves.where(found), bus)
+        table = P.refresh_features(spark, bus, archive, work)
+    return table
+
+
 def feature_view_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Build the flagship feature table, register the offline view over it and
     return the view's typed rows."""
     table = X.features_full(R.facts(spark, folder), R.profiles(spark, folder), R.weather(spark, folder))
     work = new_work_dir(spark, "feature_view")
-    replace_table(table, f"{work}/table")
+    written = replace_table(table, f"{work}/table")
     V.register_view(spark, f"{work}/registry", V.STORE_VIEW, f"{work}/table")
-    return V.view_rows(spark.read.parquet(f"{work}/table"))
+    return V.view_rows(written)

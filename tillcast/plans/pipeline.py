@@ -9,15 +9,15 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.operators.latest import path_exists
 from tillcast.plans import features as X
 from tillcast.plans.files import archive_new_rows
+from tillcast.plans.incremental import FeatureTable
 from tillcast.schemas import RECORD, SPECS, STORE, TOPICS, WEATHER, TableSpec
 from tillcast.sources.avro import decode_avro, encode_avro
 from tillcast.sources.messages import decode_messages, encode_messages, readable, violations, with_parsed
-from tillcast.sources.tables import replace_table
+from tillcast.sources.tables import path_exists, replace_table
 from tillcast.sources.topics import publish, read_topic, stream_topic
-from tillcast.streaming.ingest import ingest_stream, read_loaded
+from tillcast.streaming.ingest import ingest_stream, last_batch, read_loaded
 
 RECORD_FIELDS = [c.name for c in RECORD.wire_columns]
 
@@ -141,7 +141,26 @@ def ingest_to_features(spark: SparkSession, source: Source, archive_path: str, w
     store = ingest_topic(spark, source, "store", work)
     weather = ingest_topic(spark, source, "weather", work)
     table = X.features_full(record, store, weather)
-    path = f"{work}/feature_table"
-    replace_table(table, path, max_writers, key="id")
+    written = replace_table(table, f"{work}/feature_table", max_writers, key="id")
     archive_new_rows(record, archive_path)
-    return spark.read.parquet(path)
+    return written
+
+
+def refresh_features(spark: SparkSession, source: Source, archive_path: str, work: str) -> DataFrame:
+    """One run of the scheduled flow that costs what the new messages cost.
+
+    Loads what is new on the three topics, archives the new facts and brings the
+    feature table up to date, all only once the loads have finished.  The table
+    knows the last batch of each load that it holds.  It notes them last, so a
+    run that breaks off is made up for by the next one; facts archived before
+    that are not archived twice.  Returns the feature table.
+    """
+    tables = {name: ingest_topic(spark, source, name, work) for name in LOADS}
+    loaded = {name: last_batch(spark, f"{work}/tables/{name}") for name in LOADS}
+    features = FeatureTable(spark, f"{work}/features")
+    had = features.loaded()
+    if loaded != had or features.current() is None:
+        new = {name: read_loaded(spark, f"{work}/tables/{name}", LOADS[name][0], had.get(name, -1)) for name in ("record", "store")}
+        archive_new_rows(new["record"], archive_path)
+        features.update(tables["record"], new["record"], tables["store"], tables["weather"], new["store"], loaded)
+    return features.rows()

@@ -16,8 +16,36 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).parquet(path)
 
 
-def replace_table(df: DataFrame, path: str, max_writers: int | None = None, key: str | None = None) -> None:
-    """Replace the Parquet table at ``path``.
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly under ``path``."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
+
+
+def whole_versions(spark: SparkSession, path: str) -> list[int]:
+    """Numbers of the version folders under ``path`` that were written to their end."""
+    names = [n for n in subfolders(spark, path) if n[:1] == "v" and n[1:].isdigit()]
+    return [int(n[1:]) for n in names if path_exists(spark, f"{path}/{n}/_SUCCESS")]
+
+
+def version_path(path: str, version: int) -> str:
+    return f"{path.rstrip('/')}/v{version:08d}"
+
+
+def replace_table(df: DataFrame, path: str, max_writers: int | None = None, key: str | None = None) -> DataFrame:
+    """Replace the Parquet table at ``path``, and return it as written.
+
+    The rows go to a new version folder beside the old one, and readers take the
+    newest folder that is whole.  So the old table can be read until the new one
+    stands, and stays if the write breaks off.  Old versions are left in place.
 
     ``max_writers`` caps the number of concurrent writing tasks (a downstream
     store that takes few connections).  The rows are then repartitioned, not
@@ -27,10 +55,18 @@ def replace_table(df: DataFrame, path: str, max_writers: int | None = None, key:
     partition writes its own file.
     """
     if max_writers:
-        out = df.repartition(max_writers, key) if key else df.repartition(max_writers)
-    else:
-        out = df
-    out.write.mode("overwrite").parquet(path)
+        df = df.repartition(max_writers, key) if key else df.repartition(max_writers)
+    spark = df.sparkSession
+    write_parquet(df, version_path(path, max(whole_versions(spark, path), default=0) + 1))
+    return read_replaced(spark, path)
+
+
+def read_replaced(spark: SparkSession, path: str) -> DataFrame:
+    """The newest whole version of a table written by ``replace_table``."""
+    versions = whole_versions(spark, path)
+    if not versions:
+        raise FileNotFoundError(f"no whole table under {path}")
+    return spark.read.parquet(version_path(path, versions[-1]))
 
 
 def stored(df: DataFrame, label: str) -> DataFrame:

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillcast.operators.latest import path_exists
 from tillcast.operators.positions import number_rows
+from tillcast.sources.tables import path_exists
 
 MESSAGE_SCHEMA = T.StructType(
     [

@@ -14,12 +14,14 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillcast.functions.calendar import ntz_literal
 from tillcast.schemas import TableSpec
 from tillcast.sources.messages import conform, decode_messages, message_id, readable, violations, with_parsed
+from tillcast.sources.tables import path_exists, subfolders
 
 
 def utc_now() -> dt.datetime:
@@ -105,10 +107,15 @@ def ingest_stream(
     query.awaitTermination()
 
 
-def read_loaded(spark, table_path: str, spec: TableSpec) -> DataFrame:
-    """The loaded table (all batches), in the table's column order."""
-    from tillcast.operators.latest import path_exists
+def last_batch(spark: SparkSession, table_path: str) -> int:
+    """The number of the last batch that was loaded into the table, or -1."""
+    return max((int(name.partition("=")[2]) for name in subfolders(spark, table_path) if name.startswith("batch=")), default=-1)
 
+
+def read_loaded(spark: SparkSession, table_path: str, spec: TableSpec, after: int = -1) -> DataFrame:
+    """The loaded table in its column order, or only the batches behind ``after``, whose files alone are read then."""
     if not path_exists(spark, table_path):
         return spark.createDataFrame([], spec.struct)
-    return spark.read.schema(spec.struct).parquet(table_path).select(*spec.names())
+    schema = T.StructType([*spec.struct.fields, T.StructField("batch", T.IntegerType())])
+    rows = spark.read.schema(schema).parquet(table_path)
+    return (rows.where(F.col("batch") > after) if after >= 0 else rows).select(*spec.names())
