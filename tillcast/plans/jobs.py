@@ -14,9 +14,11 @@ from tillcast.plans import files as F
 from tillcast.plans import pipeline as P
 from tillcast.plans import retail as R
 from tillcast.plans import retrieval as Q
+from tillcast.plans import store_models as S
 from tillcast.plans import training as T
 from tillcast.plans import view as V
 from tillcast.plans import wide_models as W
+from tillcast.plans.catalog import STORE_CATALOG
 from tillcast.plans.incremental import FeatureTable
 from tillcast.session import new_work_dir
 from tillcast.sources.tables import read_table, replace_table
@@ -166,6 +168,12 @@ def feature_asof_lookup(spark: SparkSession, folder: str) -> DataFrame:
     return Q.feature_asof_lookup(_requests(spark, folder), _log(spark, folder))
 
 
+def feature_set_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """The features of the set ``store_activity``, from two views, as of each request."""
+    tables = {"store_stats": _log(spark, folder), "daily_facts": R.facts(spark, folder)}
+    return STORE_CATALOG.lookup(_requests(spark, folder).select(*Q.REQUEST_COLUMNS), tables, "store_activity", Q.TS)
+
+
 def latest_store_features(spark: SparkSession, folder: str) -> DataFrame:
     return Q.latest_store_features(_log(spark, folder), AS_OF)
 
@@ -254,6 +262,11 @@ def next_day_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return T.next_day_forecast(spark, R.facts(spark, folder), new_work_dir(spark, "next_day_forecast"))
 
 
+def store_level_models(spark: SparkSession, folder: str) -> DataFrame:
+    """One linear sales model per store, scored on the months behind the cutoff date."""
+    return S.store_level_models(spark, R.facts(spark, folder), new_work_dir(spark, "store_level_models"))
+
+
 def feature_table_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Boosted trees on the wide feature view instead of four calendar fields."""
     rows = R.facts(spark, folder)

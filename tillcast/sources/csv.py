@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,25 +43,33 @@ def scan_text(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFra
     return df.fillna("", subset=list(columns))
 
 
+def scan_headers(spark: SparkSession, folder: str, glob: str = "*.csv") -> DataFrame:
+    """Read every CSV of a folder as text, tagging each row with its ``file_name``.
+
+    Files may have different headers.  One job finds them, and all files with
+    the same header are read by one scan.  Rows are aligned by column name,
+    whatever its place, with NULL where a file lacks a column.
+    """
+    lines = spark.read.option("pathGlobFilter", glob).text(folder).select("value", "_metadata.file_path", "_metadata.file_block_start")
+    # Lines of a block come in order, so the least number in the first block is the header's.
+    lines = lines.where("file_block_start = 0").withColumn("line", F.monotonically_increasing_id())
+    headers = lines.groupBy("file_path").agg(F.min_by("value", "line").alias("header"))
+    groups = headers.groupBy("header").agg(F.collect_list("file_path").alias("files")).orderBy("header").collect()
+    if not groups:
+        raise FileNotFoundError(f"no {glob} files under {folder}")
+    reader = spark.read.options(**CSV_OPTIONS).option("multiLine", "true")
+    frames = []
+    for group in groups:
+        columns = reader.csv(group["files"][0]).columns
+        schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
+        frames.append(reader.schema(schema).csv(group["files"]).withColumn("file_name", F.col("_metadata.file_name")))
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+
+
 def scan_tagged(spark: SparkSession, folder: str, glob: str = "*.csv") -> DataFrame:
-    """Read every CSV of a folder with inferred types, tagging each row with
-    its file name.  Files may have different headers: each file is read as
-    text on its own header and the results are aligned by column name, with
-    NULL where a file lacks a column.  A column's type is the first of
+    """``scan_headers`` with inferred types: a column's type is the first of
     ``INFERRED`` that all its values have, over all files, or text."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    files = sorted(s.getPath().toString() for s in fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{folder}/{glob}")))
-    frames = []
-    for f in files:
-        part = spark.read.options(**CSV_OPTIONS).option("multiLine", "true").csv(f)
-        frames.append(part.withColumn("file_name", F.col("_metadata.file_name")))
-    if not frames:
-        raise FileNotFoundError(f"no {glob} files under {folder}")
-    out = frames[0]
-    for part in frames[1:]:
-        out = out.unionByName(part, allowMissingColumns=True)
+    out = scan_headers(spark, folder, glob)
     texts = [c for c in out.columns if c != "file_name"]
     if not texts:
         return out
