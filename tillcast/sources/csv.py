@@ -57,12 +57,12 @@ def scan_headers(spark: SparkSession, folder: str, glob: str = "*.csv") -> DataF
     groups = headers.groupBy("header").agg(F.collect_list("file_path").alias("files")).orderBy("header").collect()
     if not groups:
         raise FileNotFoundError(f"no {glob} files under {folder}")
-    reader = spark.read.options(**CSV_OPTIONS).option("multiLine", "true")
+    options = {**CSV_OPTIONS, "multiLine": "true"}
     frames = []
     for group in groups:
-        columns = reader.csv(group["files"][0]).columns
+        columns = spark.read.options(**options).csv(group["files"][0]).columns
         schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
-        frames.append(reader.schema(schema).csv(group["files"]).withColumn("file_name", F.col("_metadata.file_name")))
+        frames.append(spark.read.options(**options).schema(schema).csv(group["files"]).withColumn("file_name", F.col("_metadata.file_name")))
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
