@@ -17,7 +17,7 @@ from tillcast.functions.parsing import parse_int, typed_ok
 from tillcast.operators.daily import trailing_median
 from tillcast.operators.joins import asof_join
 from tillcast.operators.latest import latest_per_key
-from tillcast.operators.positions import row_lags, row_positions
+from tillcast.operators.positions import with_row_lags
 from tillcast.plans import features as X
 from tillcast.schemas import RECORD
 
@@ -179,31 +179,22 @@ def _random_facts(spark, n=3000, seed=7):
     return spark.createDataFrame(uniq, FACT_SCHEMA)
 
 
-def test_row_lags_match_window_lag(spark):
-    facts = _random_facts(spark)
-    w = Window.partitionBy("store").orderBy("date", "id")
-    dated = facts.where(F.col("date").isNotNull())
-    brute = dated.select("id", F.lag("sales", 3).over(w).alias("b3"), F.lag("sales", 1).over(w).alias("b1"))
-    brute = brute.unionByName(facts.where(F.col("date").isNull()).select("id", F.lit(None).cast("int").alias("b3"), F.lit(None).cast("int").alias("b1")))
-    # Small buckets force many buckets per store and day.
-    pos = row_positions(facts, "store", "date", "id", bucket_bits=3)
-    mine = row_lags(pos, "store", {"m3": ("sales", 3), "m1": ("sales", 1)}).select("id", "m3", "m1")
-    joined = brute.join(mine, "id", "full").collect()
-    assert len(joined) == facts.count()
-    assert all(r["b3"] == r["m3"] and r["b1"] == r["m1"] for r in joined)
-
-
-def test_lag_values_match_window_lag(spark):
-    from tillcast.operators.positions import lag_values
-
-    facts = _random_facts(spark, seed=11)
+@pytest.mark.parametrize("bits", [2, 5, 20])
+def test_row_lags_match_window_lag(spark, bits):
+    # Made-up facts: one store has most rows, some on one day, and some rows have no date.
+    rnd = random.Random(bits)
+    base = dt.date(2021, 1, 1)
+    rows = [
+        (i * 3 % 701, rnd.choice(["a", "a", "a", "b", "c"]), None if rnd.random() < 0.05 else base + dt.timedelta(days=min(rnd.randint(0, 60), 40)), rnd.choice([None, 1, 2, 3, i]))
+        for i in range(700)
+    ]
+    facts = spark.createDataFrame(rows, "id long, store string, date date, sales int")
+    lags = {"m1": ("sales", 1), "m3": ("sales", 3), "m40": ("id", 40)}
     w = Window.partitionBy("store").orderBy("date", "id")
-    dated = facts.where(F.col("date").isNotNull())
-    brute = dated.select("id", F.lag("sales", 2).over(w).alias("b2"), F.lag("open", 1).over(w).alias("b1"))
-    mine = lag_values(facts, "store", "date", "id", {"m2": ("sales", 2), "m1": ("open", 1)}, bucket_bits=3)
-    joined = facts.select("id").join(brute, "id", "left").join(mine, "id", "left").collect()
-    assert len(joined) == facts.count()
-    assert all(r["b2"] == r["m2"] and r["b1"] == r["m1"] for r in joined)
+    want = facts.where("date is not null").select("*", *[F.lag(v, k).over(w).alias(out) for out, (v, k) in lags.items()])
+    want = want.unionByName(facts.where("date is null"), allowMissingColumns=True)
+    got = with_row_lags(facts, "store", "date", "id", lags, bits)
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
 
 
 def test_asof_join_matches_brute_force(spark):

@@ -30,7 +30,7 @@ from tillcast.operators.daily import (
     trailing_ols_slopes,
     with_frame_columns,
 )
-from tillcast.operators.positions import lag_values
+from tillcast.operators.positions import with_row_lags
 from tillcast.plans.retail import (
     DATE,
     ID,
@@ -333,8 +333,8 @@ def trailing_sales_median(fact_rows: DataFrame) -> DataFrame:
 
 
 def _lagged(fact_rows: DataFrame, lags: dict[str, tuple[str, int]]) -> DataFrame:
-    """The rows with their row-count lags (computed narrow, joined back by id)."""
-    return fact_rows.join(lag_values(fact_rows, KEY, DATE, ID, lags), ID, "left")
+    """The rows with their row-count lags."""
+    return with_row_lags(fact_rows, KEY, DATE, ID, lags)
 
 
 def open_yesterday(fact_rows: DataFrame) -> DataFrame:
