@@ -37,8 +37,10 @@ def test_decoder_rejects_all_but_one_object(spark):
 
 def test_broken_messages_are_quarantined_by_a_running_load(spark, tmp_path):
     append_messages(_messages(spark), str(tmp_path / "bus"))
-    report = {(r["topic"], r["rule"]): r["n_messages"] for r in P.quarantine_report(spark, str(tmp_path / "bus"), str(tmp_path / "work")).collect()}
-    assert report == {("Record", "undecodable"): len(BROKEN)}
+    report = P.quarantine_report(spark, str(tmp_path / "bus"), str(tmp_path / "work")).collect()
+    assert {(r["topic"], r["rule"]) for r in report} == {("Record", "undecodable")}
+    # Each partition has a load batch of its own.
+    assert len({r["batch"] for r in report}) == 2 and sum(r["n_messages"] for r in report) == len(BROKEN)
     # The Store and Weather topics have no message, so their tables are empty.
     assert P.ingest_topic(spark, str(tmp_path / "bus"), "store", str(tmp_path / "work")).count() == 0
     again = P.ingest_topic(spark, lambda topic: P.stream_topic(spark, str(tmp_path / "bus"), topic), "record", str(tmp_path / "work"))

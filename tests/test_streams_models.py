@@ -18,12 +18,15 @@ from tillcast.streaming.push import push_features
 def test_ingest_restart_adds_nothing(spark, sf0001, tmp_path):
     bus, work = str(tmp_path / "bus"), str(tmp_path / "work")
     P.stage_deliveries(read_table(spark, sf0001, "topic_messages"), bus)
-    first = P.ingest_topic(spark, bus, "record", work).select("id").collect()
-    again = P.ingest_topic(spark, bus, "record", work).select("id").collect()
+    first = P.ingest_topic(spark, bus, "record", work, batch_rows=100).select("id").collect()
+    again = P.ingest_topic(spark, bus, "record", work, batch_rows=100).select("id").collect()
     ids = sorted(r["id"] for r in first)
     assert ids == sorted(r["id"] for r in again)
     assert len(ids) == len(set(ids))
     quarantined = spark.read.parquet(f"{work}/quarantine/record").count()
+    both = [spark.read.parquet(f"{work}/{kind}/record").groupBy("batch").count() for kind in ("tables", "quarantine")]
+    sizes = both[0].union(both[1]).groupBy("batch").agg(F.sum("count").alias("n")).collect()
+    assert len(sizes) > 1 and max(r["n"] for r in sizes) <= 100
     records = read_table(spark, sf0001, "topic_messages").where(F.col("topic") == "Record").count()
     assert len(ids) + quarantined == records
 

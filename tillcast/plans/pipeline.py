@@ -87,7 +87,7 @@ def stage_deliveries(messages: DataFrame, bus_root: str) -> None:
     append_messages(messages, bus_root)
 
 
-QUARANTINE_SCHEMA = "topic STRING, `partition` INT, offset BIGINT, reasons ARRAY<STRING>, value_text STRING, batch INT"
+QUARANTINE_SCHEMA = "topic STRING, `partition` INT, offset BIGINT, reasons ARRAY<STRING>, value_text STRING, batch BIGINT"
 
 LOADS: dict[str, tuple[TableSpec, str | None, str | None]] = {
     "record": (RECORD, "id", "event_timestamp"),
@@ -96,11 +96,14 @@ LOADS: dict[str, tuple[TableSpec, str | None, str | None]] = {
 }
 
 
+#: Files of the bus that a load takes at once; each still becomes bounded load batches.
+FILES_AT_ONCE = 64
+
 #: Where messages come from: the folder of a file bus, or a function that opens a stream for a topic name.
 Source = str | Callable[[str], DataFrame]
 
 
-def ingest_topic(spark: SparkSession, source: Source, table: str, work: str) -> DataFrame:
+def ingest_topic(spark: SparkSession, source: Source, table: str, work: str, batch_rows: int = 2000) -> DataFrame:
     """Drain one topic into its typed table under ``work``; returns the table.
 
     A function as ``source``, such as ``lambda t: stream_kafka(spark, servers, t)``,
@@ -109,7 +112,7 @@ def ingest_topic(spark: SparkSession, source: Source, table: str, work: str) ->
     nothing already loaded."""
     spec, id_col, stamp_col = LOADS[table]
     topic = TOPICS[table]
-    stream = stream_topic(spark, source, topic, max_files_per_trigger=1) if isinstance(source, str) else source(topic)
+    stream = stream_topic(spark, source, topic, max_files_per_trigger=FILES_AT_ONCE) if isinstance(source, str) else source(topic)
     ingest_stream(
         stream,
         spec,
@@ -118,6 +121,7 @@ def ingest_topic(spark: SparkSession, source: Source, table: str, work: str) ->
         f"{work}/checkpoints/{table}",
         id_col=id_col,
         stamp_col=stamp_col,
+        batch_rows=batch_rows,
     )
     return read_loaded(spark, f"{work}/tables/{table}", spec)
 
