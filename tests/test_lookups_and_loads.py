@@ -15,7 +15,9 @@ from tillcast.plans import store_models as S
 from tillcast.plans import training as T
 from tillcast.plans.catalog import STORE_CATALOG, FeatureCatalog
 from tillcast.plans.files import archive_new_rows, load_weather_files, restore_rows
+from tillcast.plans.profile import view_profile
 from tillcast.plans.retrieval import feature_snapshot
+from tillcast.plans.view import STORE_VIEW
 from tillcast.schemas import WEATHER_MEASURES
 from tillcast.sources.csv import scan_headers
 from tillcast.sources.tables import read_table
@@ -157,3 +159,18 @@ def test_forecast_without_any_trial_is_empty(spark, sf0001, tmp_path, monkeypatc
     facts = R.facts(spark, sf0001)
     rows = T.next_day_forecast(spark, facts, str(tmp_path)).collect()
     assert len(rows) == facts.select("store").distinct().count() and all(r["prediction"] is None for r in rows)
+
+
+def test_profile_of_a_small_view(spark):
+    # Made-up rows: two of January, one of them empty, and one without a load time.
+    jan = dt.datetime(2021, 1, 5, 3)
+    schema = STORE_VIEW.schema()
+    filled = {"storetype": "a", "sales": 4.0, "day": 3}
+    rows = [(1, jan, filled), (2, jan + dt.timedelta(days=20), {"storetype": "A", "sales": 8.0}), (3, jan, {}), (4, None, {"sales": 1.0})]
+    table = spark.createDataFrame([(i, at, *[values.get(n) for n in schema.names[2:]]) for i, at, values in rows], schema)
+    got = {(r["month"], r["field"]): tuple(r)[2:] for r in view_profile(table).collect()}
+    first = dt.date(2021, 1, 1)
+    assert len(got) == 2 * 47
+    assert got[first, "storetype"] == (3, 1, 2, None, None, None, None) and got[None, "storetype"] == (1, 1, 0, None, None, None, None)
+    assert got[first, "sales"] == (3, 1, None, 4.0, 6.0, 8.0, 2.0) and got[first, "day"] == (3, 2, None, 3.0, 3.0, 3.0, 0.0)
+    assert got[None, "day"] == (1, 1, None, None, None, None, None)

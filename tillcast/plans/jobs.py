@@ -11,6 +11,7 @@ from pyspark.sql import functions as C
 from tillcast.functions.calendar import ntz_literal
 from tillcast.plans import features as X
 from tillcast.plans import files as F
+from tillcast.plans import known as K
 from tillcast.plans import pipeline as P
 from tillcast.plans import retail as R
 from tillcast.plans import retrieval as Q
@@ -20,6 +21,7 @@ from tillcast.plans import view as V
 from tillcast.plans import wide_models as W
 from tillcast.plans.catalog import STORE_CATALOG
 from tillcast.plans.incremental import FeatureTable
+from tillcast.plans.profile import view_profile
 from tillcast.session import new_work_dir
 from tillcast.sources.tables import read_table, replace_table
 from tillcast.streaming.push import push_features
@@ -110,6 +112,11 @@ def past_only_store_means(spark: SparkSession, folder: str) -> DataFrame:
     return X.past_only_store_means(R.facts(spark, folder))
 
 
+def features_as_known(spark: SparkSession, folder: str) -> DataFrame:
+    """Store features from only those facts that had been loaded when each fact's day began."""
+    return K.features_as_known(R.facts(spark, folder))
+
+
 def open_yesterday(spark: SparkSession, folder: str) -> DataFrame:
     return X.open_yesterday(R.facts(spark, folder))
 
@@ -396,3 +403,8 @@ def feature_view_rows(spark: SparkSession, folder: str) -> DataFrame:
     written = replace_table(table, f"{work}/table")
     V.register_view(spark, f"{work}/registry", V.STORE_VIEW, f"{work}/table")
     return V.view_rows(written)
+
+
+def feature_table_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Profile the fields of the feature view per load month, from the written feature table."""
+    return view_profile(feature_view_rows(spark, folder))
