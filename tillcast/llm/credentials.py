@@ -2,9 +2,10 @@
 functions only.
 
 Candidates are found by pattern in every whole text.  Each value is then looked
-up across the corpus: a value in the files of many owners is an example that
-people copy, one that a single owner has looks live.  Long mixed tokens, which
-no pattern names, are reported only when a single owner has them.
+up across the corpus: a value in the files of many owners, or in very many
+repositories of one, is an example that people copy.  One that a single owner
+has in a few places looks live.  Long mixed tokens, which no pattern names, are
+reported only when they look live.
 """
 
 from __future__ import annotations
@@ -38,14 +39,15 @@ def _matches(text: Column, kind: str) -> Column:
 
 
 def scan_credentials(
-    documents: DataFrame, owner: str = "source", repository: str = "doc_id", max_owners: int = 1
+    documents: DataFrame, owner: str = "source", repository: str = "doc_id", max_owners: int = 1, max_repositories: int = 10
 ) -> DataFrame:
     """``doc_id`` and ``found``, the sorted spans of every document with any.
 
     A span has ``start`` and ``end`` in characters (end exclusive), ``kind``,
     ``value_hash``, ``owners`` and ``repositories`` that have the value, and
-    ``live``: no more than ``max_owners`` owners have it.  Rows without an owner
-    count as no owner.  Tokens of no named pattern are kept only if live, and
+    ``live``: no more than ``max_owners`` owners have it, in no more than
+    ``max_repositories`` repositories.  Rows without an owner count as no owner;
+    whether a value that no known owner has is live is left open, as null.  Tokens of no named pattern are kept only if live, and
     only where no other span lies.  Rows that repeat an id are reported
     together, equal spans once.
     """
@@ -66,7 +68,7 @@ def scan_credentials(
     by_owner = placed.groupBy("value_hash", "owner", "repository").agg(F.lit(1).alias("one"))
     by_owner = by_owner.groupBy(F.col("value_hash").alias("hash"), "owner").agg(F.count("repository").alias("repositories"))
     known = by_owner.groupBy("hash").agg(F.count("owner").alias("owners"), F.sum("repositories").alias("repositories"))
-    told = placed.join(known, F.col("value_hash") == F.col("hash")).withColumn("live", F.col("owners") <= max_owners)
+    told = placed.join(known, F.col("value_hash") == F.col("hash")).withColumn("live", F.when(F.col("owners") > 0, (F.col("owners") <= max_owners) & (F.col("repositories") <= max_repositories)))
     order = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind")).cast("int")
     span = F.struct("start", order.alias("rank"), "end", "kind", "value_hash", "owners", "repositories", "live")
     each = told.filter("kind <> 'owned' or live").groupBy("doc_id").agg(F.array_sort(F.collect_set(span)).alias("all"))
