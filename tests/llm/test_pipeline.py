@@ -15,6 +15,20 @@ def test_sharding_keeps_rows_with_missing_and_repeated_ids(spark):
     assert set(Counter(r["shard"] for r in got).values()) == {5}
 
 
+def test_passes_spread_and_slots_follow_the_mix(spark):
+    rows = [(i, f"text {i}", epoch, (i * 7 + epoch) % 5, i * 4 + epoch) for i in range(200) for epoch in range(4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, epoch int, block int, place long")
+    got = corpus_pipeline.assign_shards(spark, docs, "").collect()
+    shards, places = {}, {}
+    for r in got:
+        shards.setdefault(r["doc_id"], set()).add(r["shard"])
+        places.setdefault(r["shard"], []).append((r["slot"], (r["block"], r["place"])))
+    assert sum(len(s) > 1 for s in shards.values()) > 190
+    for held in places.values():
+        order = [at for _, at in sorted(held)]
+        assert len(held) == 20 and order == sorted(order)
+
+
 def test_mixing_reaches_its_weights(spark):
     rows = [(None if i < 5 else i // 2, "small" if i % 10 == 0 else "big", f"{i:08d}" * 10) for i in range(4000)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, text string")

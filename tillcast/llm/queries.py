@@ -75,7 +75,7 @@ def credential_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """Forty shards of equal document counts, with equal texts side by side."""
+    """Forty shards of equal document counts; equal texts share a shard, and so do near copies where they can."""
     placed = shard_documents(read_table(spark, folder, "documents"), 40)
     return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 

@@ -28,6 +28,7 @@ def add_positions(
     amount: str | None = None,
     before: str | None = None,
     buckets: int = 512,
+    bucket: Column | None = None,
 ) -> DataFrame:
     """Number the rows of each key from 0 without gaps, in a fixed shuffled order.
 
@@ -35,10 +36,11 @@ def add_positions(
     numbered inside hash buckets, and bucket offsets come from a running sum
     over the small bucket table, so a key that holds most rows is still spread
     over ``buckets`` groups.  With ``amount``, ``before`` gets the sum of
-    ``amount`` over all earlier rows of the key.
+    ``amount`` over all earlier rows of the key.  With ``bucket``, rows are not
+    shuffled but lie in the order of that column, then of ``order``.
     """
     hashed = F.xxhash64(F.lit(position), *order)
-    dealt = rows.withColumn("_bucket", F.pmod(hashed, F.lit(buckets)).cast("int"))
+    dealt = rows.withColumn("_bucket", F.pmod(hashed, F.lit(buckets)).cast("int") if bucket is None else bucket)
     totals = [F.count(F.lit(1)).alias("_n")] + ([F.sum(amount).alias("_sum")] if amount else [])
     sizes = dealt.groupBy(*keys, "_bucket").agg(*totals)
     earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -48,12 +50,12 @@ def add_positions(
         F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_rows_before"),
         *([F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_sum_before")] if amount else []),
     )
-    inside = Window.partitionBy(*keys, "_bucket").orderBy(hashed, *order)
+    inside = Window.partitionBy(*keys, "_bucket").orderBy(*([hashed] if bucket is None else []), *order)
     numbered = dealt.withColumn("_row", F.row_number().over(inside) - 1)
     if amount:
         running = inside.rowsBetween(Window.unboundedPreceding, -1)
         numbered = numbered.withColumn("_inner", F.coalesce(F.sum(amount).over(running), F.lit(0)))
-    match = F.col("_bucket") == F.col("_of")
+    match = F.col("_bucket").eqNullSafe(F.col("_of"))
     for i, k in enumerate(keys):
         match = match & F.col(k).eqNullSafe(F.col(f"_key{i}"))
     joined = numbered.join(offsets, match)
