@@ -72,9 +72,15 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Add ``shard`` (0 to 39) and ``slot``, the place in it."""
+    """Add ``shard`` (0 to 39) and ``slot``, the place in it.
+
+    After mixing, the passes of a document spread over the shards, and slots follow the training order.
+    """
     rows = _numbered(docs)
-    return _with_columns(rows, shard_documents(rows.select(F.col("_row").alias("doc_id"), "text"), 40).select("doc_id", "shard", "slot"))
+    mixed = [c for c in ("epoch", "block", "place") if c in docs.columns]
+    sized = rows.select(F.col("_row").alias("doc_id"), "text", *mixed)
+    repeat, order = ("epoch", ("block", "place")) if len(mixed) == 3 else (None, None)
+    return _with_columns(rows, shard_documents(sized, 40, repeat, order).select("doc_id", "shard", "slot"))
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
