@@ -105,25 +105,28 @@ def repeated_spans(documents: DataFrame, length: int = 400) -> DataFrame:
 
     long = documents.select("row", "text").filter(F.octet_length("text") >= length)
     places = long.mapInArrow(find, "row long, first long, last long, near long, whole long")
-    near, same = Window.partitionBy("near"), Window.partitionBy("near", "whole")
-    buckets = places.select(
-        "row", "first", "last", "near",
-        F.count(F.lit(1)).over(same).alias("copies"),
-        F.row_number().over(same.orderBy("row", "first")).alias("copy"),
-        (F.min("whole").over(near) != F.max("whole").over(near)).alias("mixed"),
-    )
-    buckets = stored(buckets.filter("copies > 1 or mixed").select("row", "first", "last", "copies", (F.col("mixed") & (F.col("copy") == 1)).alias("open")), "anchors")
-    whole = buckets.filter("copies > 1").select("row", F.col("first").alias("start"), (F.col("last") + length).alias("end"))
+    # Buckets are counted before their places are looked up, so a passage in very many documents combines early.
+    cores = places.groupBy(F.col("near").alias("core")).agg(F.count(F.lit(1)).alias("n"), (F.min("whole") != F.max("whole")).alias("mixed"))
+    cores = stored(cores.filter("n > 1").select("core", "mixed"), "buckets")
+    places = places.join(broadcast_if_small(cores, 40), F.col("near") == F.col("core"))
+    places = stored(places.select("row", "first", "last", "near", "whole", "mixed"), "anchors")
+    place = F.xxhash64("row", "first")
+    copies = places.groupBy(F.col("near").alias("core"), F.col("whole").alias("all")).agg(F.count(F.lit(1)).alias("copies"), F.min(place).alias("one"))
+    copies = stored(copies, "buckets")
+    found = places.join(broadcast_if_small(copies, 64), (F.col("near") == F.col("core")) & (F.col("whole") == F.col("all")))
+    found = found.select("row", "first", "last", "near", "copies", (F.col("mixed") & (place == F.col("one"))).alias("open"))
+    found = stored(found.filter("copies > 1 or open"), "anchors")
+    whole = found.filter("copies > 1").select("row", F.col("first").alias("start"), (F.col("last") + length).alias("end"))
 
     open_places = stored(
-        buckets.filter("open").groupBy(F.col("row").alias("of")).agg(F.collect_list(F.struct("first", "last", "copies")).alias("places")), "anchors"
+        found.filter("open").groupBy(F.col("row").alias("of")).agg(F.collect_list(F.struct("first", "last", "near", "copies")).alias("places")), "anchors"
     )
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = SpanHasher(PIECE + length)
         for batch in batches:
             for row, text, places in zip(batch.column("row").to_pylist(), batch.column("text"), batch.column("places").to_pylist()):
-                text, out = text.as_buffer().to_pybytes(), [[], [], [], []]
+                text, out = text.as_buffer().to_pybytes(), [[], [], [], [], []]
                 places.sort(key=lambda p: p["first"])
                 base, upto = 0, -1
                 for place in places:
@@ -133,14 +136,18 @@ def repeated_spans(documents: DataFrame, length: int = 400) -> DataFrame:
                         hasher.read(np.frombuffer(text[base:upto], np.uint8))
                     starts = np.arange(first, last + 1)
                     hashes = hasher.spans(starts - base, starts - base + length)
-                    for column, values in zip(out, (np.full(len(starts), row), starts, hashes, np.full(len(starts), place["copies"]))):
+                    of_place = [np.full(len(starts), value) for value in (row, place["near"], place["copies"])]
+                    for column, values in zip(out, (*of_place, starts, hashes)):
                         column.append(values)
-                yield _batch("row start window copies", *out)
+                yield _batch("row near copies start window", *out)
 
     texts = long.join(broadcast_if_small(open_places, 400), F.col("row") == F.col("of")).select("row", "text", "places")
-    windows = texts.mapInArrow(spell, "row long, start long, window long, copies long")
-    met = windows.withColumn("met", F.count(F.lit(1)).over(Window.partitionBy("window")))
-    single = met.filter("met > 1 and copies = 1").select("row", "start", (F.col("start") + length).alias("end"))
+    windows = texts.mapInArrow(spell, "row long, near long, copies long, start long, window long")
+    # Equal windows have equal anchors too, so two hashes must agree.
+    met = windows.groupBy(F.col("near").alias("core"), F.col("window").alias("same")).agg(F.count(F.lit(1)).alias("met"), F.min("copies").alias("least"))
+    met = stored(met.filter("met > 1 and least = 1").select("core", "same"), "windows")
+    single = windows.filter("copies = 1").join(broadcast_if_small(met, 48), (F.col("near") == F.col("core")) & (F.col("window") == F.col("same")))
+    single = single.select("row", "start", (F.col("start") + length).alias("end"))
 
     by_start = Window.partitionBy("row").orderBy("start", "end")
     reach = F.max("end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
