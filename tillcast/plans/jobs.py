@@ -11,6 +11,7 @@ from pyspark.sql import functions as C
 from tillcast.functions.calendar import ntz_literal
 from tillcast.plans import features as X
 from tillcast.plans import files as F
+from tillcast.plans import horizon as H
 from tillcast.plans import known as K
 from tillcast.plans import pipeline as P
 from tillcast.plans import retail as R
@@ -269,6 +270,11 @@ def next_day_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return T.next_day_forecast(spark, R.facts(spark, folder), new_work_dir(spark, "next_day_forecast"))
 
 
+def six_week_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily sales of every active store for the coming six weeks, each day building on those before."""
+    return H.forecast_weeks(spark, R.facts(spark, folder), new_work_dir(spark, "six_week_forecast"))
+
+
 def store_level_models(spark: SparkSession, folder: str) -> DataFrame:
     """One linear sales model per store, scored on the months behind the cutoff date."""
     return S.store_level_models(spark, R.facts(spark, folder), new_work_dir(spark, "store_level_models"))
