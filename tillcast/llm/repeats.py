@@ -1,16 +1,21 @@
-"""Removal of long passages that occur more than once, by bucket refinement.
-
-Sorting all suffixes of a corpus would move every byte many times over.  Here
-the buckets are refined in steps, and most text leaves after the first:
-
-1. Of every window of ``length`` bytes, the position with the smallest hash of
-   its 8 bytes is the window's anchor.  Equal windows have equal anchors at the
-   same offset, so only anchors, about one in 50 bytes, go into buckets, by the
-   ``CORE`` bytes from the anchor on.
-2. Buckets with several anchors are refined by all text that the anchor's
-   windows cover.  Anchors equal in that too repeat as a whole.
-3. What is left differs near the end of a passage.  One anchor of each refined
-   bucket sends the hashes of its single windows, and equal ones repeat.
+"""Removal of long passages that occur more than once, by bucket-pointer refinement.
+
+Places of the texts are sorted into buckets of equal short grams, and buckets
+are split by the buckets that later places of the same text lie in, until the
+grams reach through most of a repeated string.
+
+1. Sorting every byte would move the corpus many times over.  So of every
+   window of ``length`` bytes, the position with the smallest hash of its 8
+   bytes is the window's anchor.  Equal windows have equal anchors at the same
+   offset, and the anchors that follow inside them are equal too.  Only anchors,
+   about one in 50 bytes, go into buckets.
+2. Each pass renames a bucket by its old name and that of the next anchor's
+   bucket.  The second pass reads the names that the first one gave, so names
+   reach further each time.  Places alone in a bucket leave before the next pass.
+3. Anchors left together are compared by all text that their windows cover.
+   Anchors equal in that too repeat as a whole.
+4. What is left differs near the end of a passage.  One anchor of each text
+   sends the hashes of its single windows, and equal ones repeat.
 
 Every bucket is a count over hashes, so a passage that very many documents
 share is never gathered as a list.
@@ -58,26 +63,37 @@ class SpanHasher:
         return _mixed((self.sums[ends] - self.sums[starts]) * self.down[starts])
 
 
-def anchors(text: bytes, length: int, core: int, hasher: SpanHasher) -> Iterator[tuple[np.ndarray, ...]]:
-    """(first window, last window, core hash, hash of all windows) of each anchor, piece by piece."""
-    width = length - core + 1
-    for at in range(0, len(text) - length + 1, PIECE):
-        part = text[at : at + PIECE + length - 1]
+def anchors(text: bytes, length: int, hasher: SpanHasher) -> Iterator[tuple[np.ndarray, ...]]:
+    """(place, next place, first window, last window, gram hash, hash of all windows) of each anchor, piece by piece.
+
+    Near the end of a text, anchors without a window of their own (last before first) serve the ones before them.
+    The last anchor has no next place (-1).
+    """
+    width = length // 4 + 1
+    gram = length - 3 * width
+    at, done = 0, False
+    while not done:
+        part = text[at : at + PIECE + length]
+        done = at + len(part) == len(text)
         eights = np.ndarray((len(part) - 7,), "<u8", part, 0, (1,))
-        windows = len(part) - length + 1
-        order = _mixed(eights * np.uint64(BASE)) & ~POSITION | np.arange(len(eights), dtype=np.uint64)
-        least, span = order[: windows + width - 1], 1
+        least, span = _mixed(eights * np.uint64(BASE)) & ~POSITION | np.arange(len(eights), dtype=np.uint64), 1
         while 2 * span <= width:
             least, span = np.minimum(least[:-span], least[span:]), 2 * span
         if width > span:
             least = np.minimum(least[: span - width], least[width - span :])
         place = (least & POSITION).astype(np.int64)
         first = np.append(0, np.flatnonzero(np.diff(place)) + 1)
-        last = np.append(first[1:], windows) - 1
-        anchor = place[first]
+        last = np.append(first[1:], len(place)) - 1
+        place = place[first]
+        following = np.append(place[1:] + at, -1)
+        # The next piece starts with the first anchor whose windows this piece does not hold whole.
+        keep = np.searchsorted(place, len(part) - gram, "right") if done else np.searchsorted(last, len(part) - length, "right")
+        begin = at
+        at += 0 if done else int(first[keep])
+        place, following, first, last = place[:keep], following[:keep], first[:keep], np.minimum(last, len(part) - length)[:keep]
         hasher.read(np.frombuffer(part, np.uint8))
-        whole = hasher.spans(first, last + length) ^ _mixed((anchor - first).astype(np.uint64) * np.uint64(BASE) + np.uint64(1))
-        yield first + at, last + at, hasher.spans(anchor, anchor + core), whole
+        whole = hasher.spans(first, np.maximum(last + length, first)) ^ _mixed((place - first).astype(np.uint64) * np.uint64(BASE) + np.uint64(1))
+        yield place + begin, following, first + begin, last + begin, hasher.spans(place, place + gram), whole
 
 
 def _batch(names: str, *columns: list) -> pa.RecordBatch:
@@ -85,31 +101,47 @@ def _batch(names: str, *columns: list) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, names=names.split())
 
 
+def _shared(places: DataFrame) -> DataFrame:
+    """The places whose bucket holds others too; ``mixed`` tells whether their windows cover different text."""
+    # Buckets are counted before their places are looked up, so a passage in very many documents combines early.
+    buckets = places.groupBy(F.col("bucket").alias("name")).agg(F.count(F.lit(1)).alias("n"), (F.min("whole") != F.max("whole")).alias("mixed"))
+    buckets = stored(buckets.filter("n > 1").select("name", "mixed"), "buckets")
+    return places.join(broadcast_if_small(buckets, 40), F.col("bucket") == F.col("name")).drop("name")
+
+
+def _refined(places: DataFrame) -> DataFrame:
+    """Split every bucket by the bucket of the next place.  A place whose next one has left is alone as well, and leaves."""
+    names = places.groupBy(F.col("row").alias("of"), F.col("place").alias("at")).agg(F.min("bucket").alias("beyond"))
+    met = places.join(names, (F.col("row") == F.col("of")) & (F.col("following") == F.col("at")))
+    return met.withColumn("bucket", F.xxhash64("bucket", "beyond", F.col("following") - F.col("place"))).drop("of", "at", "beyond", "mixed")
+
+
 def repeated_spans(documents: DataFrame, length: int = 400) -> DataFrame:
     """``row``, ``start`` and ``end`` of the bytes that repeated strings cover, as maximal runs.
 
     ``documents`` has a ``row`` and a ``text``; only equal texts may share a ``row``.  A string repeats when it
-    starts at another place too, in any text; the copies may overlap.
+    starts at another place too, in any text; the copies may overlap.  ``length`` is at least 48 bytes.
     """
-    core = length * 3 // 4
+    if length < 48:
+        raise ValueError("repeated strings of fewer than 48 bytes are not searched for")
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = SpanHasher(PIECE + length)
         for batch in batches:
-            out: list[list] = [[], [], [], [], []]
+            out: list[list] = [[] for _ in range(7)]
             for row, text in zip(batch.column("row").to_pylist(), batch.column("text")):
-                for first, last, near, whole in anchors(text.as_buffer().to_pybytes(), length, core, hasher):
-                    for column, values in zip(out, (np.full(len(first), row), first, last, near, whole)):
+                for found in anchors(text.as_buffer().to_pybytes(), length, hasher):
+                    for column, values in zip(out, (np.full(len(found[0]), row), *found)):
                         column.append(values)
-            yield _batch("row first last near whole", *out)
+            yield _batch("row place following first last bucket whole", *out)
 
     long = documents.select("row", "text").filter(F.octet_length("text") >= length)
-    places = long.mapInArrow(find, "row long, first long, last long, near long, whole long")
-    # Buckets are counted before their places are looked up, so a passage in very many documents combines early.
-    cores = places.groupBy(F.col("near").alias("core")).agg(F.count(F.lit(1)).alias("n"), (F.min("whole") != F.max("whole")).alias("mixed"))
-    cores = stored(cores.filter("n > 1").select("core", "mixed"), "buckets")
-    places = places.join(broadcast_if_small(cores, 40), F.col("near") == F.col("core"))
-    places = stored(places.select("row", "first", "last", "near", "whole", "mixed"), "anchors")
+    places = long.mapInArrow(find, "row long, place long, following long, first long, last long, bucket long, whole long")
+    places = places.select("row", *[F.col(x).cast("int").alias(x) for x in ("place", "following", "first", "last")], "bucket", "whole")
+    places = stored(_shared(places), "anchors")
+    places = stored(_refined(places), "anchors")
+    places = stored(_refined(_shared(places)).filter("first <= last"), "anchors")
+    places = _shared(places).select("row", "first", "last", F.col("bucket").alias("near"), "whole", "mixed")
     place = F.xxhash64("row", "first")
     copies = places.groupBy(F.col("near").alias("core"), F.col("whole").alias("all")).agg(F.count(F.lit(1)).alias("copies"), F.min(place).alias("one"))
     copies = stored(copies, "buckets")
