@@ -15,7 +15,8 @@ grams reach through most of a repeated string.
 3. Anchors left together are compared by all text that their windows cover.
    Anchors equal in that too repeat as a whole.
 4. What is left differs near the end of a passage.  One anchor of each text
-   sends the hashes of its single windows, and equal ones repeat.
+   sends hashes of what 16 neighbouring windows have in common.  Where these
+   agree, it sends the hashes of the single windows, and equal ones repeat.
 
 Every bucket is a count over hashes, so a passage that very many documents
 share is never gathered as a list.
@@ -28,10 +29,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillcast.llm.shared import broadcast_if_small, stored
+from tillcast.llm.shared import BROADCAST_BYTES, stored
 
 BASE = 0x9E3779B97F4A7C15
 PIECE = 1 << 18
@@ -101,19 +102,77 @@ def _batch(names: str, *columns: list) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, names=names.split())
 
 
-def _shared(places: DataFrame) -> DataFrame:
-    """The places whose bucket holds others too; ``mixed`` tells whether their windows cover different text."""
+def _look_up(places: DataFrame, groups: DataFrame, keys: dict[str, str]) -> DataFrame:
+    """Join places with the counted groups ``n`` that they belong to, always by a shuffle, as groups grow with the corpus.
+
+    ``keys`` leads from columns of ``groups`` to those of ``places``.  Groups with over a thousandth of all places, fewer
+    than a thousand, are known to every task, which deals their places to several parts.
+    """
+    share = (groups.agg(F.sum("n")).first()[0] or 0) // 1000 + 1
+    parts = F.ceil(F.col("n") / share).cast("int")
+    large = groups.filter(F.col("n") > share).select(*[F.col(x).alias(f"large_{x}") for x in keys], parts.alias("parts"))
+    dealt = places.join(F.broadcast(large), [F.col(y) == F.col(f"large_{x}") for x, y in keys.items()], "left")
+    dealt = dealt.withColumn("part", F.pmod(F.xxhash64("row", "place"), F.coalesce("parts", F.lit(1))).cast("int"))
+    split = groups.withColumn("of_part", F.explode(F.sequence(F.lit(0), parts - 1))).drop("n")
+    met = dealt.join(split.hint("merge"), [F.col(y) == F.col(x) for x, y in keys.items()] + [F.col("part") == F.col("of_part")])
+    return met.drop(*keys, *[f"large_{x}" for x in keys], "parts", "part", "of_part")
+
+
+def _lists_if_small(table: DataFrame, lists: str, item_bytes: int) -> DataFrame:
+    """Mark a stored table of one list per text for a broadcast join if all its items together are small."""
+    size = table.agg(F.sum(F.size(lists) * F.lit(item_bytes) + 64)).first()[0] or 0
+    return F.broadcast(table) if size <= BROADCAST_BYTES else table
+
+
+def _shared(places: DataFrame, *told: Column) -> DataFrame:
+    """The places whose bucket holds others too, with what ``told`` finds out about the bucket."""
     # Buckets are counted before their places are looked up, so a passage in very many documents combines early.
-    buckets = places.groupBy(F.col("bucket").alias("name")).agg(F.count(F.lit(1)).alias("n"), (F.min("whole") != F.max("whole")).alias("mixed"))
-    buckets = stored(buckets.filter("n > 1").select("name", "mixed"), "buckets")
-    return places.join(broadcast_if_small(buckets, 40), F.col("bucket") == F.col("name")).drop("name")
+    buckets = places.groupBy(F.col("bucket").alias("name")).agg(F.count(F.lit(1)).alias("n"), *told)
+    return _look_up(places, stored(buckets.filter("n > 1"), "buckets"), {"name": "bucket"})
 
 
 def _refined(places: DataFrame) -> DataFrame:
     """Split every bucket by the bucket of the next place.  A place whose next one has left is alone as well, and leaves."""
     names = places.groupBy(F.col("row").alias("of"), F.col("place").alias("at")).agg(F.min("bucket").alias("beyond"))
     met = places.join(names, (F.col("row") == F.col("of")) & (F.col("following") == F.col("at")))
-    return met.withColumn("bucket", F.xxhash64("bucket", "beyond", F.col("following") - F.col("place"))).drop("of", "at", "beyond", "mixed")
+    return met.withColumn("bucket", F.xxhash64("bucket", "beyond", F.col("following") - F.col("place"))).drop("of", "at", "beyond")
+
+
+def _spelled(texts: DataFrame, places: DataFrame, length: int, step: int) -> DataFrame:
+    """Cut the windows of each place into runs of ``step`` by their distance from it; ``window`` hashes what a run has in common."""
+    listed = places.groupBy(F.col("row").alias("of")).agg(F.collect_set(F.struct("first", "last", "place", "near", "copies")).alias("places"))
+    listed = stored(listed, "anchors")
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = SpanHasher(PIECE + 2 * length)
+        for batch in batches:
+            for row, text, places in zip(batch.column("row").to_pylist(), batch.column("text"), batch.column("places").to_pylist()):
+                text, out = text.as_buffer().to_pybytes(), [[] for _ in range(7)]
+                places.sort(key=lambda p: p["first"])
+                base, upto = 0, -1
+                for found in places:
+                    first, last, place = found["first"], found["last"], found["place"]
+                    if last + length > upto:
+                        base, upto = first, min(len(text), first + PIECE + length)
+                        hasher.read(np.frombuffer(text[base:upto], np.uint8))
+                    run = np.arange((place - last) // step, (place - first) // step + 1)
+                    latest = place - run * step
+                    hashes = hasher.spans(latest - base, latest - base + length - step + 1) ^ _mixed(run.astype(np.uint64) + np.uint64(1))
+                    same = [np.full(len(run), value) for value in (row, found["near"], found["copies"], place)]
+                    for column, values in zip(out, (*same, np.maximum(latest - step + 1, first), np.minimum(latest, last), hashes)):
+                        column.append(values)
+                yield _batch("row near copies place first last window", *out)
+
+    met = texts.join(_lists_if_small(listed, "places", 64), F.col("row") == F.col("of")).select("row", "text", "places")
+    return met.mapInArrow(spell, "row long, near long, copies long, place long, first long, last long, window long")
+
+
+def _met(windows: DataFrame) -> DataFrame:
+    """The windows that another place has too, unless all places that have them are known to repeat as a whole."""
+    # Equal windows have equal anchors too, so two hashes must agree.
+    met = windows.groupBy(F.col("near").alias("core"), F.col("window").alias("same")).agg(F.count(F.lit(1)).alias("n"), F.min("copies").alias("least"))
+    met = stored(met.filter("n > 1 and least = 1").drop("least"), "windows")
+    return _look_up(windows, met, {"core": "near", "same": "window"})
 
 
 def repeated_spans(documents: DataFrame, length: int = 400) -> DataFrame:
@@ -141,45 +200,17 @@ def repeated_spans(documents: DataFrame, length: int = 400) -> DataFrame:
     places = stored(_shared(places), "anchors")
     places = stored(_refined(places), "anchors")
     places = stored(_refined(_shared(places)).filter("first <= last"), "anchors")
-    places = _shared(places).select("row", "first", "last", F.col("bucket").alias("near"), "whole", "mixed")
-    place = F.xxhash64("row", "first")
-    copies = places.groupBy(F.col("near").alias("core"), F.col("whole").alias("all")).agg(F.count(F.lit(1)).alias("copies"), F.min(place).alias("one"))
-    copies = stored(copies, "buckets")
-    found = places.join(broadcast_if_small(copies, 64), (F.col("near") == F.col("core")) & (F.col("whole") == F.col("all")))
-    found = found.select("row", "first", "last", "near", "copies", (F.col("mixed") & (place == F.col("one"))).alias("open"))
+    places = _shared(places, (F.min("whole") != F.max("whole")).alias("mixed")).withColumnRenamed("bucket", "near")
+    place = F.xxhash64("row", "place")
+    copies = places.groupBy(F.col("near").alias("core"), F.col("whole").alias("all")).agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("one"))
+    found = _look_up(places, stored(copies.withColumn("copies", F.col("n")), "buckets"), {"core": "near", "all": "whole"})
+    found = found.select("row", "place", "first", "last", "near", "copies", (F.col("mixed") & (place == F.col("one"))).alias("open"))
     found = stored(found.filter("copies > 1 or open"), "anchors")
     whole = found.filter("copies > 1").select("row", F.col("first").alias("start"), (F.col("last") + length).alias("end"))
 
-    open_places = stored(
-        found.filter("open").groupBy(F.col("row").alias("of")).agg(F.collect_list(F.struct("first", "last", "near", "copies")).alias("places")), "anchors"
-    )
-
-    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = SpanHasher(PIECE + length)
-        for batch in batches:
-            for row, text, places in zip(batch.column("row").to_pylist(), batch.column("text"), batch.column("places").to_pylist()):
-                text, out = text.as_buffer().to_pybytes(), [[], [], [], [], []]
-                places.sort(key=lambda p: p["first"])
-                base, upto = 0, -1
-                for place in places:
-                    first, last = place["first"], place["last"]
-                    if last + length > upto:
-                        base, upto = first, min(len(text), first + PIECE + length)
-                        hasher.read(np.frombuffer(text[base:upto], np.uint8))
-                    starts = np.arange(first, last + 1)
-                    hashes = hasher.spans(starts - base, starts - base + length)
-                    of_place = [np.full(len(starts), value) for value in (row, place["near"], place["copies"])]
-                    for column, values in zip(out, (*of_place, starts, hashes)):
-                        column.append(values)
-                yield _batch("row near copies start window", *out)
-
-    texts = long.join(broadcast_if_small(open_places, 400), F.col("row") == F.col("of")).select("row", "text", "places")
-    windows = texts.mapInArrow(spell, "row long, near long, copies long, start long, window long")
-    # Equal windows have equal anchors too, so two hashes must agree.
-    met = windows.groupBy(F.col("near").alias("core"), F.col("window").alias("same")).agg(F.count(F.lit(1)).alias("met"), F.min("copies").alias("least"))
-    met = stored(met.filter("met > 1 and least = 1").select("core", "same"), "windows")
-    single = windows.filter("copies = 1").join(broadcast_if_small(met, 48), (F.col("near") == F.col("core")) & (F.col("window") == F.col("same")))
-    single = single.select("row", "start", (F.col("start") + length).alias("end"))
+    common = stored(_spelled(long, found.filter("open"), length, 16), "windows")
+    windows = stored(_spelled(long, _met(common), length, 1), "windows")
+    single = _met(windows).filter("copies = 1").select("row", F.col("first").alias("start"), (F.col("first") + length).alias("end"))
 
     by_start = Window.partitionBy("row").orderBy("start", "end")
     reach = F.max("end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
@@ -201,7 +232,7 @@ def remove_repeats(documents: DataFrame, length: int = 400) -> DataFrame:
     runs = repeated_spans(texts.select("row", "text"), length)
     cuts = runs.groupBy(F.col("row").alias("of")).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("cuts"))
     cuts = stored(cuts, "cuts")
-    found = texts.join(broadcast_if_small(cuts, 120), F.col("row") == F.col("of"), "left")
+    found = texts.join(_lists_if_small(cuts, "cuts", 32), F.col("row") == F.col("of"), "left")
 
     @F.pandas_udf("binary")
     def cut(texts, cuts):
