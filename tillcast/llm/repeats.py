@@ -29,7 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.llm.shared import BROADCAST_BYTES, stored
@@ -124,10 +124,10 @@ def _lists_if_small(table: DataFrame, lists: str, item_bytes: int) -> DataFrame:
     return F.broadcast(table) if size <= BROADCAST_BYTES else table
 
 
-def _shared(places: DataFrame, *told: Column) -> DataFrame:
-    """The places whose bucket holds others too, with what ``told`` finds out about the bucket."""
+def _shared(places: DataFrame) -> DataFrame:
+    """The places whose bucket holds others too."""
     # Buckets are counted before their places are looked up, so a passage in very many documents combines early.
-    buckets = places.groupBy(F.col("bucket").alias("name")).agg(F.count(F.lit(1)).alias("n"), *told)
+    buckets = places.groupBy(F.col("bucket").alias("name")).agg(F.count(F.lit(1)).alias("n"))
     return _look_up(places, stored(buckets.filter("n > 1"), "buckets"), {"name": "bucket"})
 
 
@@ -146,23 +146,33 @@ def _spelled(texts: DataFrame, places: DataFrame, length: int, step: int) -> Dat
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = SpanHasher(PIECE + 2 * length)
         for batch in batches:
-            for row, text, places in zip(batch.column("row").to_pylist(), batch.column("text"), batch.column("places").to_pylist()):
-                text, out = text.as_buffer().to_pybytes(), [[] for _ in range(7)]
-                places.sort(key=lambda p: p["first"])
-                base, upto = 0, -1
-                for found in places:
-                    first, last, place = found["first"], found["last"], found["place"]
-                    if last + length > upto:
-                        base, upto = first, min(len(text), first + PIECE + length)
-                        hasher.read(np.frombuffer(text[base:upto], np.uint8))
-                    run = np.arange((place - last) // step, (place - first) // step + 1)
-                    latest = place - run * step
+            ends, flat = batch.column("places").offsets.to_numpy(), batch.column("places").values
+            first, last, place, near, copies = (flat.field(x).to_numpy().astype(np.int64) for x in ("first", "last", "place", "near", "copies"))
+            low, high = (place - last) // step, (place - first) // step
+            out, held = [[] for _ in range(7)], 0
+            for row, text, start, end in zip(batch.column("row").to_pylist(), batch.column("text"), ends, ends[1:]):
+                data, pieces = np.frombuffer(text.as_buffer(), np.uint8), first[start:end] // PIECE
+                for piece in np.unique(pieces):
+                    own, base = start + np.flatnonzero(pieces == piece), piece * PIECE
+                    hasher.read(data[base : base + PIECE + 2 * length])
+                    runs = high[own] - low[own] + 1
+                    of = np.repeat(own, runs)
+                    run = np.arange(len(of)) - np.repeat(np.cumsum(runs) - runs, runs) + low[of]
+                    latest = place[of] - run * step
                     hashes = hasher.spans(latest - base, latest - base + length - step + 1) ^ _mixed(run.astype(np.uint64) + np.uint64(1))
-                    same = [np.full(len(run), value) for value in (row, found["near"], found["copies"], place)]
-                    for column, values in zip(out, (*same, np.maximum(latest - step + 1, first), np.minimum(latest, last), hashes)):
+                    edges = np.maximum(latest - step + 1, first[of]), np.minimum(latest, last[of])
+                    for column, values in zip(out, (np.full(len(of), row), near[of], copies[of], place[of], *edges, hashes)):
                         column.append(values)
-                yield _batch("row near copies place first last window", *out)
-
+                    held += len(of)
+                    if held > PIECE:
+                        yield _batch("row near copies place first last window", *out)
+                        out, held = [[] for _ in range(7)], 0
+            yield _batch("row near copies place first last window", *out)
+
+    # Few texts have open places, so the others stay out of a shuffle if a list of row numbers is small.
+    ids = listed.select(F.col("of").alias("id"))
+    if ids.count() * 64 <= BROADCAST_BYTES:
+        texts = texts.join(F.broadcast(ids), F.col("row") == F.col("id"), "left_semi")
     met = texts.join(_lists_if_small(listed, "places", 64), F.col("row") == F.col("of")).select("row", "text", "places")
     return met.mapInArrow(spell, "row long, near long, copies long, place long, first long, last long, window long")
 
@@ -200,10 +210,13 @@ def repeated_spans(documents: DataFrame, length: int = 400) -> DataFrame:
     places = stored(_shared(places), "anchors")
     places = stored(_refined(places), "anchors")
     places = stored(_refined(_shared(places)).filter("first <= last"), "anchors")
-    places = _shared(places, (F.min("whole") != F.max("whole")).alias("mixed")).withColumnRenamed("bucket", "near")
+    places = places.withColumnRenamed("bucket", "near")
     place = F.xxhash64("row", "place")
     copies = places.groupBy(F.col("near").alias("core"), F.col("whole").alias("all")).agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("one"))
-    found = _look_up(places, stored(copies.withColumn("copies", F.col("n")), "buckets"), {"core": "near", "all": "whole"})
+    copies = stored(copies, "buckets")
+    mixed = copies.groupBy(F.col("core").alias("name")).agg((F.count(F.lit(1)) > 1).alias("mixed"))
+    copies = copies.join(mixed, F.col("core") == F.col("name")).drop("name").filter("n > 1 or mixed").withColumn("copies", F.col("n"))
+    found = _look_up(places, stored(copies, "buckets"), {"core": "near", "all": "whole"})
     found = found.select("row", "place", "first", "last", "near", "copies", (F.col("mixed") & (place == F.col("one"))).alias("open"))
     found = stored(found.filter("copies > 1 or open"), "anchors")
     whole = found.filter("copies > 1").select("row", F.col("first").alias("start"), (F.col("last") + length).alias("end"))
