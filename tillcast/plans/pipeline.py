@@ -145,7 +145,7 @@ def ingest_to_features(spark: SparkSession, source: Source, archive_path: str, w
     store = ingest_topic(spark, source, "store", work)
     weather = ingest_topic(spark, source, "weather", work)
     table = X.features_full(record, store, weather)
-    written = replace_table(table, f"{work}/feature_table", max_writers, key="id")
+    written = replace_table(table, f"{work}/feature_table", max_writers)
     archive_new_rows(record, archive_path)
     return written
 
