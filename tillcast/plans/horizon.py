@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.calendar import calendar_parts, epoch_day
-from tillcast.operators.models import GBT_DEFAULTS, RunLog, gbt_pipeline, load_model, mse, rmspe, save_model
+from tillcast.operators.models import GBT_DEFAULTS, RunLog, fit_grouped_gbt, load_model, mse, rmspe, save_model
 from tillcast.plans.retail import DATE, KEY
 from tillcast.plans.training import CALENDAR, LABEL, SEED
+from tillcast.session import ensure_checkpoint_dir
 from tillcast.sources.tables import stored
 
 FIRST_DAY = dt.date(2021, 6, 20)
@@ -85,12 +86,13 @@ def forecast_weeks(
     and its errors on the facts that it learned from are recorded as a run.
     Without facts to learn from, the stores' recent means are the forecast.
     """
+    ensure_checkpoint_dir(spark)
     known = stored(known_before(fact_rows, first_day).select(KEY, DATE, "open", LABEL), "known")
     weekdays = stored(usual_weekdays(known), "weekdays")
     history = stored(training_history(known, weekdays), "history")
     model = None
     if not history.isEmpty():
-        fitted = gbt_pipeline(FEATURES, "label", seed=SEED, **settings).fit(history)
+        fitted = fit_grouped_gbt(history, FEATURES, "label", seed=SEED, binned=["recent"], **settings)
         path = save_model(fitted, f"{work}/models/weeks")
         model = load_model(path)
         errors = model.transform(history).agg(mse(F.col("label"), F.col("prediction")).alias("mse"), rmspe(F.col("label"), F.col("prediction")).alias("rmspe")).first()
