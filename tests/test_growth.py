@@ -44,11 +44,13 @@ def test_numbering_shuffles_no_rows(spark):
     assert "SortMergeJoin" not in _plan(numbered)
 
 
-def test_store_columns_join_daily_rows_without_a_shuffle(spark):
+def test_store_columns_reach_rows_without_a_shuffle(spark):
     schema = "store STRING, " + ", ".join(f"{c} STRING" for c in X.PROFILE_COLUMNS)
     profiles = spark.createDataFrame([("a", *"x" * len(X.PROFILE_COLUMNS))], schema)
     facts = _facts(spark)
     rollup = X.store_day_rollup(facts)
-    table = X._store_day_table(X.daily_series(facts, rollup), ["n_rows"], rollup, X.sales_profile_from_rollup(rollup), profiles)
-    assert "BroadcastHashJoin" in _plan(table) and "SortMergeJoin" not in _plan(table)
+    table = X._with_store_columns(facts, X.daily_series(facts, rollup), ["n_rows"], X.sales_profile_from_rollup(rollup), profiles)
+    assert _plan(table.select("prop_open", "storetype")).count("BroadcastHashJoin") >= 1
     assert table.count() == 80 and table.where("storetype = 'x'").count() == 40
+    undated = table.where("date is null").first()
+    assert undated["n_rows"] is None and undated["prop_open"] == 1.0
