@@ -7,6 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
+from tillcast.operators.daily import frame_medians
 from tillcast.operators.positions import number_rows
 from tillcast.plans import features as X
 from tillcast.sources.tables import replace_table, write_in_turns
@@ -54,3 +55,8 @@ def test_store_columns_reach_rows_without_a_shuffle(spark):
     assert table.count() == 80 and table.where("storetype = 'x'").count() == 40
     undated = table.where("date is null").first()
     assert undated["n_rows"] is None and undated["prop_open"] == 1.0
+
+
+def test_medians_slide_with_their_frame():
+    day, value = [1, 1, 2, 4, 9], [5.0, 1.0, 3.0, 8.0, 2.0]
+    assert frame_medians(day, value, [1, 2, 3, 4, 5, 9, 20], 3) == [None, 3.0, 3.0, 3.0, 5.5, None, None]
