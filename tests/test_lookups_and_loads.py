@@ -154,6 +154,14 @@ def test_refit_takes_the_best_settings_and_saves_the_model(spark, sf0001, tmp_pa
     assert all((r["prediction"] is None) == (r["forecast_date"] is None) for r in days) and any(r["prediction"] for r in days)
 
 
+def test_forecast_looks_its_training_rows_up_once(spark, sf0001, tmp_path, monkeypatch):
+    asked, prepared = [], T.prepared
+    monkeypatch.setattr(T, "search_settings", lambda spark, data, work, seed=T.SEED: spark.createDataFrame([(1, 0.3, 2, 2, 0.9, "succeeded")], TRIALS))
+    monkeypatch.setattr(T, "prepared", lambda *args: asked.append(args) or prepared(*args))
+    assert T.next_day_forecast(spark, R.facts(spark, sf0001), str(tmp_path)).where("prediction > 0").count() > 0
+    assert len(asked) == 1
+
+
 def test_forecast_without_any_trial_is_empty(spark, sf0001, tmp_path, monkeypatch):
     monkeypatch.setattr(T, "search_settings", lambda spark, data, work, seed=T.SEED: spark.createDataFrame([], TRIALS))
     facts = R.facts(spark, sf0001)
