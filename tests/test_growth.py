@@ -10,7 +10,11 @@ from tests.compare import assert_same_rows
 from tillcast.operators.daily import frame_medians
 from tillcast.operators.positions import number_rows
 from tillcast.plans import features as X
+from tillcast.plans.pipeline import ingest_topic
+from tillcast.schemas import TOPICS
 from tillcast.sources.tables import replace_table, write_in_turns
+from tillcast.sources.topics import publish
+from tillcast.streaming.ingest import TRIGGER_BITS, last_batch
 
 
 def _plan(df) -> str:
@@ -60,3 +64,12 @@ def test_store_columns_reach_rows_without_a_shuffle(spark):
 def test_medians_slide_with_their_frame():
     day, value = [1, 1, 2, 4, 9], [5.0, 1.0, 3.0, 8.0, 2.0]
     assert frame_medians(day, value, [1, 2, 3, 4, 5, 9, 20], 3) == [None, 3.0, 3.0, 3.0, 5.5, None, None]
+
+
+def test_a_load_takes_many_small_files_at_once(spark, tmp_path):
+    # Made-up broken messages, one a file.
+    broken = F.lit("{").cast("binary").alias("value")
+    sent = spark.range(100).select(F.lit(TOPICS["weather"]).alias("topic"), F.lit(None).cast("binary").alias("key"), broken)
+    publish(sent, str(tmp_path / "bus"), file_rows=1)
+    assert ingest_topic(spark, str(tmp_path / "bus"), "weather", str(tmp_path)).count() == 0
+    assert 0 <= last_batch(spark, str(tmp_path / "quarantine/weather")) < 1 << TRIGGER_BITS

@@ -97,7 +97,7 @@ LOADS: dict[str, tuple[TableSpec, str | None, str | None]] = {
 
 
 #: Files of the bus that a load takes at once; each still becomes bounded load batches.
-FILES_AT_ONCE = 64
+FILES_AT_ONCE = 512
 
 #: Where messages come from: the folder of a file bus, or a function that opens a stream for a topic name.
 Source = str | Callable[[str], DataFrame]
