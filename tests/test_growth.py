@@ -14,7 +14,7 @@ from tillcast.plans.pipeline import ingest_topic
 from tillcast.schemas import TOPICS
 from tillcast.sources.tables import replace_table, write_in_turns
 from tillcast.sources.topics import publish
-from tillcast.streaming.ingest import TRIGGER_BITS, last_batch
+from tillcast.streaming.ingest import BATCH, TRIGGER_BITS, _write_batches, last_batch
 
 
 def _plan(df) -> str:
@@ -66,6 +66,14 @@ def test_medians_slide_with_their_frame():
     assert frame_medians(day, value, [1, 2, 3, 4, 5, 9, 20], 3) == [None, 3.0, 3.0, 3.0, 5.5, None, None]
 
 
+def test_small_load_batches_are_written_by_several_tasks(spark, tmp_path):
+    _write_batches(spark.range(400).withColumn(BATCH, F.col("id") % 40), str(tmp_path / "t"))
+    rows = spark.read.parquet(str(tmp_path / "t"))
+    assert rows.count() == 400 and len(rows.inputFiles()) == 40
+    tasks = {os.path.basename(name).split("-")[1] for name in rows.inputFiles()}
+    assert len(tasks) > 1 or spark.sparkContext.defaultParallelism == 1
+
+
 def test_a_load_takes_many_small_files_at_once(spark, tmp_path):
     # Made-up broken messages, one a file.
     broken = F.lit("{").cast("binary").alias("value")

@@ -81,7 +81,9 @@ def _load_batches(messages: DataFrame, trigger: int, batch_rows: int) -> DataFra
 
 
 def _write_batches(rows: DataFrame, path: str) -> None:
-    dealt = rows.repartition(BATCH).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # What takes time is the number of folders, not their size, so every core gets its share of them.
+    tasks = rows.sparkSession.sparkContext.defaultParallelism
+    dealt = rows.repartition(tasks, BATCH).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     dealt.partitionBy(BATCH).parquet(path)
 
 
