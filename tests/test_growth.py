@@ -10,6 +10,7 @@ from tests.compare import assert_same_rows
 from tillcast.operators.daily import frame_medians
 from tillcast.operators.positions import number_rows
 from tillcast.plans import features as X
+from tillcast.plans import jobs
 from tillcast.plans.pipeline import ingest_topic
 from tillcast.schemas import TOPICS
 from tillcast.sources.tables import replace_table, write_in_turns
@@ -81,3 +82,11 @@ def test_a_load_takes_many_small_files_at_once(spark, tmp_path):
     publish(sent, str(tmp_path / "bus"), file_rows=1)
     assert ingest_topic(spark, str(tmp_path / "bus"), "weather", str(tmp_path)).count() == 0
     assert 0 <= last_batch(spark, str(tmp_path / "quarantine/weather")) < 1 << TRIGGER_BITS
+
+
+def test_small_files_of_pushed_features_are_folded_together(spark, sf0001, tmp_path):
+    log = spark.read.parquet(f"{sf0001}/feature_log.parquet")
+    log.repartition(5).write.parquet(str(tmp_path / "feature_log.parquet"))
+    snapshot = jobs.feature_push_stream(spark, str(tmp_path))
+    assert snapshot.count() == log.select("store").distinct().count()
+    assert {part for name in snapshot.inputFiles() for part in name.split("/") if part[:2] == "v0"} == {"v00000001"}
