@@ -11,6 +11,7 @@ from tillcast.operators.daily import frame_medians
 from tillcast.operators.positions import number_rows
 from tillcast.plans import features as X
 from tillcast.plans import jobs
+from tillcast.plans.known import features_as_known
 from tillcast.plans.pipeline import ingest_topic
 from tillcast.schemas import TOPICS
 from tillcast.sources.tables import replace_table, write_in_turns
@@ -67,6 +68,12 @@ def test_medians_slide_with_their_frame():
     assert frame_medians(day, value, [1, 2, 3, 4, 5, 9, 20], 3) == [None, 3.0, 3.0, 3.0, 5.5, None, None]
 
 
+def test_known_sums_change_and_run_without_a_shuffle_between(spark):
+    loaded = _facts(spark).withColumn("event_timestamp", F.date_add("date", 1).cast("timestamp_ntz"))
+    plan = _plan(features_as_known(loaded))
+    assert "Exchange" not in plan[plan.index("Window") : plan.index("Generate")]
+
+
 def test_small_load_batches_are_written_by_several_tasks(spark, tmp_path):
     _write_batches(spark.range(400).withColumn(BATCH, F.col("id") % 40), str(tmp_path / "t"))
     rows = spark.read.parquet(str(tmp_path / "t"))
