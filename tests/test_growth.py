@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tillcast.operators.daily import frame_medians
-from tillcast.operators.positions import number_rows
+from tillcast.operators.positions import number_rows, with_row_lags
 from tillcast.plans import features as X
 from tillcast.plans import jobs
 from tillcast.plans.known import features_as_known
@@ -63,6 +63,19 @@ def test_store_columns_reach_rows_without_a_shuffle(spark):
     assert undated["n_rows"] is None and undated["prop_open"] == 1.0
 
 
+def test_lags_and_daily_columns_share_a_shuffle(spark):
+    facts = _facts(spark).select("id", "store", "date", "sales")
+    facts = facts.union(facts.selectExpr("id + 80", "if(id < 4, null, store)", "date", "sales"))
+    daily = X.daily_series(_facts(spark)).where("date > '2020-01-03'").select("store", "date", "s_sales")
+    lags = {"before": ("sales", 3)}
+    for bits in (20, 4):
+        got = with_row_lags(facts, "store", "date", "id", lags, bits, daily)
+        apart = with_row_lags(facts, "store", "date", "id", lags, bits).join(daily, ["store", "date"], "left")
+        assert_same_rows(apart.select(*got.columns), got.toPandas())
+    plan = _plan(with_row_lags(facts, "store", "date", "id", lags, daily=daily))
+    assert plan[plan.index("Window") : plan.index("REPARTITION_BY_COL")].count("Exchange") == 1
+
+
 def test_medians_slide_with_their_frame():
     day, value = [1, 1, 2, 4, 9], [5.0, 1.0, 3.0, 8.0, 2.0]
     assert frame_medians(day, value, [1, 2, 3, 4, 5, 9, 20], 3) == [None, 3.0, 3.0, 3.0, 5.5, None, None]
