@@ -11,6 +11,7 @@ from tillcast.operators.daily import frame_medians
 from tillcast.operators.positions import number_rows, with_row_lags
 from tillcast.plans import features as X
 from tillcast.plans import jobs
+from tillcast.plans.incremental import _added
 from tillcast.plans.known import features_as_known
 from tillcast.plans.pipeline import ingest_topic
 from tillcast.schemas import TOPICS
@@ -76,6 +77,14 @@ def test_lags_and_daily_columns_share_a_shuffle(spark):
     assert plan[plan.index("Window") : plan.index("REPARTITION_BY_COL")].count("Exchange") == 1
 
 
+def test_days_without_new_facts_stay_out_of_the_shuffle(spark):
+    facts = _facts(spark)
+    old, new = X.flagship_rollup(facts.where("id < 70")), X.flagship_rollup(facts.where("id >= 70"))
+    added = _added(old, new)
+    assert_same_rows(X.flagship_rollup(facts).select(*added.columns), added.toPandas())
+    assert "LeftAnti" in _plan(added)
+
+
 def test_medians_slide_with_their_frame():
     day, value = [1, 1, 2, 4, 9], [5.0, 1.0, 3.0, 8.0, 2.0]
     assert frame_medians(day, value, [1, 2, 3, 4, 5, 9, 20], 3) == [None, 3.0, 3.0, 3.0, 5.5, None, None]

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.operators.daily import DAY
-from tillcast.plans.features import FULL_COLUMNS, flagship_rows, state_weather_features, store_day_rollup
+from tillcast.plans.features import FULL_COLUMNS, flagship_rollup, flagship_rows, state_weather_features
 from tillcast.plans.retail import DATE, KEY, store_states
 from tillcast.sources.buckets import BucketedTable
 from tillcast.sources.tables import stored, version_path
@@ -62,11 +62,11 @@ class FeatureTable:
         stores = stored(changed.where(F.col(KEY).isNotNull()).distinct(), "stores")
         target = (before or 0) + 1
 
-        rollup = store_day_rollup(new_rows)
+        rollup = flagship_rollup(new_rows)
         days = self.rollup.touched(new_rows)
         if before is not None:
-            rollup = _added(self.rollup.read(before, days), rollup)
-        self.rollup.write(rollup, days, before, target)
+            rollup = _added(self.rollup.read(before, days), stored(rollup, "new_days"))
+        self.rollup.write(rollup, days, before, target, shuffle=False)
         rollup = self.rollup.read(target)
 
         weather_path = version_path(f"{self.root}/weather", target)
@@ -74,7 +74,7 @@ class FeatureTable:
         weather = self.spark.read.parquet(weather_path)
         if before is None:
             table = flagship_rows(fact_rows, profile_rows, rollup, weather)
-            self.table.write(table, [], None, target, loaded)
+            self.table.write(table, [], None, target, loaded, shuffle=False)
             return
         fresh = stored(weather.exceptAll(self.spark.read.parquet(version_path(f"{self.root}/weather", before))), "weather")
         felt = store_states(profile_rows).join(fresh.select("storestate").distinct(), "storestate", "left_semi").select(KEY)
@@ -85,14 +85,21 @@ class FeatureTable:
         own_facts = fact_rows.join(stores, KEY, "left_semi")
         rebuilt = flagship_rows(own_facts, profile_rows, self.rollup.read(target, own).join(stores, KEY, "left_semi"), weather)
         others = self.table.read(before, touched).join(stores, KEY, "left_anti")
-        self.table.write(rebuilt.unionByName(_with_weather(others, fresh)), touched, before, target, loaded)
+        self.table.write(rebuilt.unionByName(_with_weather(others, fresh)), touched, before, target, loaded, shuffle=False)
 
 
 def _added(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The rollup of all facts, from those of the earlier and of the new ones."""
-    sums = [f for f in old.schema.fields if f.name not in (KEY, DATE, DAY)]
-    both = old.unionByName(new).groupBy(KEY, DATE, DAY)
-    return both.agg(*[F.sum(f.name).cast(f.dataType).alias(f.name) for f in sums])
+    """The rollup of all facts, from those of the earlier and of the new ones.
+
+    Earlier rows of dates without new facts stay as they are, and out of the shuffle.
+    """
+    old = old.select(*new.columns)
+    dates = F.broadcast(new.select(F.col(DATE).alias("_date")).distinct())
+    met = F.col(DATE).eqNullSafe(F.col("_date"))
+    sums = [f for f in new.schema.fields if f.name not in (KEY, DATE, DAY)]
+    both = old.join(dates, met, "left_semi").unionByName(new).groupBy(KEY, DATE, DAY)
+    changed = both.agg(*[F.sum(f.name).cast(f.dataType).alias(f.name) for f in sums])
+    return changed.unionByName(old.join(dates, met, "left_anti"))
 
 
 def _with_weather(rows: DataFrame, fresh: DataFrame) -> DataFrame:

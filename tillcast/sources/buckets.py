@@ -54,15 +54,20 @@ class BucketedTable:
         paths = [f"{version_path(f'{self.root}/data', v)}/{BUCKET}={b}" for b, v in held.items()]
         return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
-    def write(self, rows: DataFrame, replaced: list[int], before: int | None, version: int | None = None, notes: dict | None = None) -> int:
+    def write(self, rows: DataFrame, replaced: list[int], before: int | None, version: int | None = None, notes: dict | None = None, shuffle: bool = True) -> int:
         """Write the next version: ``rows`` in place of the buckets ``replaced``, all others from ``before``.
 
-        ``rows`` may fall in those buckets only.
+        ``rows`` may fall in those buckets only.  Without ``shuffle`` every task
+        writes its own files: more and smaller ones, but large tables needn't
+        cross the network once more.
         """
         version = version or max(self.versions(), default=0) + 1
         data = version_path(f"{self.root}/data", version)
-        # Adaptive execution then splits a bucket with very many rows over several tasks.
-        rows.withColumn(BUCKET, self.bucket()).hint("rebalance", F.col(BUCKET)).write.mode("overwrite").partitionBy(BUCKET).parquet(data)
+        dealt = rows.withColumn(BUCKET, self.bucket())
+        if shuffle:
+            # Adaptive execution then splits a bucket with very many rows over several tasks.
+            dealt = dealt.hint("rebalance", F.col(BUCKET))
+        dealt.write.mode("overwrite").option("compression", "zstd").partitionBy(BUCKET).parquet(data)
         held = {} if before is None else {b: v for b, v in self.holders(before).items() if b not in replaced}
         held |= {int(name.partition("=")[2]): version for name in subfolders(self.spark, data) if name.startswith(f"{BUCKET}=")}
         listed = json.dumps({"schema": json.loads(rows.schema.json()), "buckets": held, "notes": notes or {}})
